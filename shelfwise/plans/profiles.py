@@ -130,3 +130,9 @@ def approx_heavy_hitter_items(spark: SparkSession, raw_dir: str, min_share: floa
     share = F.col("n") / F.lit(max(total, 1))
     return (per_item.where(F.col("n") >= F.lit(min_share * total))
             .select("item_sk", share.cast("double").alias("approx_share")))
+
+
+def approx_weekly_quantity_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Per ISO week: items sold, and approximate median and 90th percentile of item quantities."""
+    from shelfwise.plans.stock import item_weeks
+    return P.weekly_quantiles(item_weeks(Run(spark, raw_dir, "approx_weekly_quantity_quantiles")))
