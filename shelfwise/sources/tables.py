@@ -65,7 +65,15 @@ def read_table(spark: SparkSession, path: str, columns: Sequence[str] | None = N
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Create or replace a table from a query (the query must not read ``path``)."""
+    """Create or replace a table from a query (the query must not read ``path``).
+
+    For a partitioned table the rows are first rebalanced on the partition
+    columns: adaptive execution then sizes the write tasks (splitting large
+    partitions, merging small ones), so each table partition gets a few
+    reasonably sized files instead of one file per task.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     w = df.write.mode("overwrite")
     if partition_by:
         w = w.partitionBy(*partition_by)
