@@ -7,8 +7,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.functions.calendar import (day_of_week_sunday0, iso_week, week_end_sunday,
-                                          yyyymmdd)
+from shelfwise.functions.calendar import (day_of_week_sunday0, iso_week, iso_year,
+                                          week_end_sunday, yyyymmdd)
 
 CALENDAR_START = "1990-01-01"
 CALENDAR_END = "2030-12-31"
@@ -43,7 +43,7 @@ def calendar(spark: SparkSession, start: str = CALENDAR_START, end: str = CALEND
         F.dayofweek(d).isin(1, 7).alias("is_weekend"),
         F.dayofmonth(F.last_day(d)).cast("int").alias("days_in_month"),
         F.date_format(d, "yyyy-MM").alias("year_month_number"),
-        F.concat(F.year(d).cast("string"), F.lpad(iso_week(d).cast("string"), 2, "0")).alias(
+        F.concat(iso_year(d).cast("string"), F.lpad(iso_week(d).cast("string"), 2, "0")).alias(
             "year_week_number"),
         F.concat(F.lit("Q"), F.quarter(d).cast("string"), F.lit(" "), F.year(d).cast("string")).alias(
             "quarter_label"),
