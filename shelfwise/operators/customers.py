@@ -102,14 +102,13 @@ def history_step(history: DataFrame, batch: DataFrame, valid_from: Column,
     return closed_h.select(*HISTORY_COLUMNS).unionByName(versions)
 
 
-def history_step_as_written(history: DataFrame, batch: DataFrame, valid_from: Column) -> DataFrame:
-    """The original procedure: insert unmatched rows, then close differing rows of matched keys.
+def insert_versions(history: DataFrame, batch: DataFrame, valid_from: Column) -> DataFrame:
+    """Add every extract row that equals no history row on all 18 columns, open from ``valid_from``.
 
-    Plain equality throughout, so a row holding a NULL never matches and is
-    inserted again on every run; closed rows are re-closed at the new date.
+    Plain equality, as the original procedure: a row holding a NULL never
+    matches and is inserted again on every run.
     """
-    h = history.alias("h")
-    e = batch.alias("e")
+    h, e = history.alias("h"), batch.alias("e")
     same = None
     for c in CUSTOMER_COLUMNS:
         cond = F.col(f"h.{c}") == F.col(f"e.{c}")
@@ -117,7 +116,16 @@ def history_step_as_written(history: DataFrame, batch: DataFrame, valid_from: Co
     inserted = (e.join(h, same, "left_anti")
                 .withColumn("start_date", valid_from)
                 .withColumn("end_date", F.lit(None).cast("timestamp_ntz")))
-    merged = history.select(*HISTORY_COLUMNS).unionByName(inserted.select(*HISTORY_COLUMNS)).alias("h")
+    return history.select(*HISTORY_COLUMNS).unionByName(inserted.select(*HISTORY_COLUMNS))
+
+
+def expire_versions(history: DataFrame, batch: DataFrame, valid_until: Column) -> DataFrame:
+    """Close every history row (open or closed) of a key in ``batch`` that differs from it.
+
+    The original comparison: strings and the address key differ only when
+    both sides are non-NULL and unequal; other numbers compare with NULL as 0.
+    """
+    h, e = history.alias("h"), batch.alias("e")
     differs = F.lit(False)
     for c in ALL_TRACKED:
         a, b = F.col(f"h.{c}"), F.col(f"e.{c}")
@@ -126,11 +134,16 @@ def history_step_as_written(history: DataFrame, batch: DataFrame, valid_from: Co
         else:
             d = F.coalesce(a, F.lit(0)) != F.coalesce(b, F.lit(0))
         differs = differs | d
-    j = merged.join(e, F.col(f"h.{KEY}") == F.col(f"e.{KEY}"), "left")
+    j = h.join(e, F.col(f"h.{KEY}") == F.col(f"e.{KEY}"), "left")
     close = F.col(f"e.{KEY}").isNotNull() & differs
     return j.select(*[F.col(f"h.{c}").alias(c) for c in CUSTOMER_COLUMNS],
                     F.col("h.start_date").alias("start_date"),
-                    F.when(close, valid_from).otherwise(F.col("h.end_date")).alias("end_date"))
+                    F.when(close, valid_until).otherwise(F.col("h.end_date")).alias("end_date"))
+
+
+def history_step_as_written(history: DataFrame, batch: DataFrame, valid_from: Column) -> DataFrame:
+    """The original procedure: insert unmatched rows, then close differing rows of matched keys."""
+    return expire_versions(insert_versions(history, batch, valid_from), batch, valid_from)
 
 
 def versions_from_extracts(extracts: DataFrame, tracked: Sequence[str] = SNAPSHOT_TRACKED) -> DataFrame:
@@ -157,6 +170,11 @@ def versions_from_extracts(extracts: DataFrame, tracked: Sequence[str] = SNAPSHO
 
 # ---------------------------------------------------------------- lookups and marts
 
+def current_versions(history: DataFrame) -> DataFrame:
+    """Open versions only (no end date)."""
+    return history.where(F.col("end_date").isNull())
+
+
 def latest_versions(history: DataFrame) -> DataFrame:
     """Each customer's version with the latest start, open or closed."""
     w = Window.partitionBy(KEY).orderBy(F.col("start_date").desc())
@@ -215,9 +233,14 @@ def customer_profile(history: DataFrame, address: DataFrame, demo: DataFrame, ho
     )
 
 
+# Text that stands in for a NULL part of a surrogate key, so that NULL and ''
+# hash differently and keys built elsewhere with the same rule still match.
+SURROGATE_NULL = "_dbt_utils_surrogate_key_null_"
+
+
 def surrogate_key(*cols: Column) -> Column:
-    """Lower-case hex MD5 of the values as text joined by '-'."""
-    return F.md5(F.concat_ws("-", *[c.cast("string") for c in cols]))
+    """Lower-case hex MD5 of the values as text joined by '-', NULL written as ``SURROGATE_NULL``."""
+    return F.md5(F.concat_ws("-", *[F.coalesce(c.cast("string"), F.lit(SURROGATE_NULL)) for c in cols]))
 
 
 def customer_mart(profile: DataFrame) -> DataFrame:

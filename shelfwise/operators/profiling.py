@@ -23,6 +23,19 @@ def _rows(table: str, items: Sequence[tuple[str, Column]], extra: dict[str, Colu
         for col, expr in items]))
 
 
+def preview(df: DataFrame, n: int = 5) -> DataFrame:
+    """Any ``n`` rows; order first when the rows must be stable."""
+    return df.limit(n)
+
+
+def lookup(df: DataFrame, **equals) -> DataFrame:
+    """Rows whose columns equal the given values, e.g. ``lookup(sales, cs_item_sk=2)``."""
+    cond = F.lit(True)
+    for c, v in equals.items():
+        cond = cond & (F.col(c) == F.lit(v))
+    return df.where(cond)
+
+
 def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

@@ -19,7 +19,8 @@ from shelfwise.operators import sales as S
 from shelfwise.operators import weekly as W
 from shelfwise.operators.staging import SCRIPT_REQUIRED, sales_union
 from shelfwise.plans.context import PRIOR_LOAD_CUTOFF, Run, read_back, with_month
-from shelfwise.sources.tables import delete_insert, replace_from, write_table
+from shelfwise.sources.tables import (delete_insert, high_water_mark, replace_from, since,
+                                      write_table)
 
 DAILY_FACT_COLUMNS = (*S.DAILY_COLUMNS, "update_time")
 MART_COLUMNS = (*W.WEEKLY_COLUMNS, "update_time")
@@ -68,10 +69,6 @@ def weekly_by_key_rows(run: Run, delivered_before: str | None = None, as_written
                                 as_written=as_written, keep_first_key=keep_first_key)
 
 
-def _max_value(spark: SparkSession, path: str, col: str):
-    return spark.read.parquet(path).agg(F.max(col)).first()[0]
-
-
 # ---------------------------------------------------------------- full builds
 
 def all_sales_union(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -136,17 +133,62 @@ def weekly_fact_by_key_as_written(spark: SparkSession, raw_dir: str) -> DataFram
 
 # ---------------------------------------------------------------- incremental loads
 
-def load_daily(run: Run, target: str, delivered_before: str | None = None) -> int:
+DAILY_KEYS = ("warehouse_sk", "item_sk", "calendar_dt")
+MART_KEYS = ("warehouse_sk", "item_sk", "year_number", "week_of_year", "date_sk", "calendar_dt")
+
+
+def load_daily(run: Run, target: str, delivered_before: str | None = None):
     """Recompute daily rows from the target's latest date onward and replace them by key.
 
-    Returns the number of batch rows. NULL key components never match, so
-    such old rows stay; rows dated before the mark are never revised.
+    NULL key components never match, so such old rows stay; rows dated
+    before the mark are never revised. Returns the mark.
     """
-    mark = _max_value(run.spark, target, "calendar_dt") or EMPTY_MARK_DATE
+    mark = high_water_mark(run.spark, target, "calendar_dt", EMPTY_MARK_DATE)
     batch = with_month(
         daily_fact_rows(run, delivered_before, from_date=mark)
         .withColumn("update_time", F.current_date()), "calendar_dt")
-    delete_insert(run.spark, target, batch, ["warehouse_sk", "item_sk", "calendar_dt"], ["month"])
+    delete_insert(run.spark, target, batch, DAILY_KEYS, ["month"])
+    return mark
+
+
+def load_daily_by_key(run: Run, target: str):
+    """Script-style daily procedure: delete the last loaded date key, append distinct recomputed rows.
+
+    The mark is the largest date key, compared as a number. Returns it.
+    """
+    mark = high_water_mark(run.spark, target, "sold_date_sk", 0)
+    lines = since(run.lines(SCRIPT_REQUIRED), "sold_date_sk", mark)
+    batch = S.daily_sales_by_key(lines, run.date_dim)
+    replace_from(run.spark, target, batch, "sold_date_sk", mark, ["sold_yr_num"])
+    return mark
+
+
+def load_weekly(run: Run, target: str):
+    """Replace whole ISO weeks from the target's latest closing Sunday onward, by key."""
+    mark = high_water_mark(run.spark, target, "calendar_dt", EMPTY_MARK_DATE)
+    batch = with_month(weekly_fact_rows(run, from_week_end=mark), "calendar_dt")
+    delete_insert(run.spark, target, batch, DAILY_KEYS, ["month"])
+    return mark
+
+
+def load_weekly_by_key(run: Run, target: str):
+    """Script-style weekly procedure: delete the last loaded week key, append distinct groups.
+
+    Groups qualify when their smallest daily date key is at least the mark.
+    """
+    mark = high_water_mark(run.spark, target, "sold_wk_sk", 0)
+    batch = (weekly_by_key_rows(run, keep_first_key=True)
+             .where(F.col("first_sold_date_sk") >= F.lit(mark))
+             .drop("first_sold_date_sk"))
+    replace_from(run.spark, target, batch, "sold_wk_sk", mark, ["sold_yr_num"])
+    return mark
+
+
+def publish_weekly(spark: SparkSession, mart: str, weekly: DataFrame):
+    """Copy weeks closing on or after the mart's latest week into the mart, stamped with the run date."""
+    mark = high_water_mark(spark, mart, "calendar_dt", EMPTY_MARK_DATE)
+    batch = since(weekly, "calendar_dt", mark).withColumn("update_time", F.current_date())
+    delete_insert(spark, mart, with_month(batch, "calendar_dt"), MART_KEYS, ["month"])
     return mark
 
 
@@ -162,45 +204,33 @@ def daily_sales_fact_incremental(spark: SparkSession, raw_dir: str) -> DataFrame
 
 
 def daily_sales_by_key_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Script-style daily procedure: delete the last loaded key, append distinct recomputed rows."""
+    """Script-style daily procedure applied to the fact built from the earlier deliveries."""
     run = Run(spark, raw_dir, "daily_sales_by_key_incremental")
     target = run.path("daily_sales_by_key")
     prior = S.daily_sales_by_key(run.lines(SCRIPT_REQUIRED, delivered_before=PRIOR_LOAD_CUTOFF),
                                  run.date_dim)
     write_table(prior, target, ["sold_yr_num"])
-    mark = _max_value(spark, target, "sold_date_sk") or 0
-    lines = run.lines(SCRIPT_REQUIRED).where(F.col("sold_date_sk") >= F.lit(mark))
-    batch = S.daily_sales_by_key(lines, run.date_dim)
-    replace_from(spark, target, batch, "sold_date_sk", mark, ["sold_yr_num"])
+    load_daily_by_key(run, target)
     return read_back(spark, target, prior.schema, S.DAILY_BY_KEY_COLUMNS)
 
 
 def weekly_sales_inventory_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Weekly incremental load: whole ISO weeks from the latest closing Sunday, replaced by key."""
+    """Weekly incremental load applied to the fact built from the earlier deliveries."""
     run = Run(spark, raw_dir, "weekly_sales_inventory_incremental")
     target = run.path("weekly_sales_inventory_fact")
     prior = with_month(weekly_fact_rows(run, PRIOR_LOAD_CUTOFF), "calendar_dt")
     write_table(prior, target, ["month"])
-    mark = _max_value(spark, target, "calendar_dt") or EMPTY_MARK_DATE
-    batch = with_month(weekly_fact_rows(run, from_week_end=mark), "calendar_dt")
-    delete_insert(spark, target, batch, ["warehouse_sk", "item_sk", "calendar_dt"], ["month"])
+    load_weekly(run, target)
     return read_back(spark, target, prior.schema, W.WEEKLY_COLUMNS)
 
 
 def weekly_fact_by_key_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Script-style weekly procedure: delete the last loaded week key, append distinct groups.
-
-    Groups qualify when their smallest daily date key is at least the mark.
-    """
+    """Script-style weekly procedure applied to the fact built from the earlier deliveries."""
     run = Run(spark, raw_dir, "weekly_fact_by_key_incremental")
     target = run.path("weekly_fact_by_key")
     prior = weekly_by_key_rows(run, PRIOR_LOAD_CUTOFF)
     write_table(prior, target, ["sold_yr_num"])
-    mark = _max_value(spark, target, "sold_wk_sk") or 0
-    batch = (weekly_by_key_rows(run, keep_first_key=True)
-             .where(F.col("first_sold_date_sk") >= F.lit(mark))
-             .drop("first_sold_date_sk"))
-    replace_from(spark, target, batch, "sold_wk_sk", mark, ["sold_yr_num"])
+    load_weekly_by_key(run, target)
     return read_back(spark, target, prior.schema, W.WEEKLY_BY_KEY_COLUMNS)
 
 
@@ -211,9 +241,5 @@ def weekly_sales_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
     prior = with_month(weekly_fact_rows(run, PRIOR_LOAD_CUTOFF)
                        .withColumn("update_time", F.current_date()), "calendar_dt")
     write_table(prior, target, ["month"])
-    mark = _max_value(spark, target, "calendar_dt") or EMPTY_MARK_DATE
-    batch = with_month(weekly_fact_rows(run, from_week_end=mark)
-                       .withColumn("update_time", F.current_date()), "calendar_dt")
-    keys = ["warehouse_sk", "item_sk", "year_number", "week_of_year", "date_sk", "calendar_dt"]
-    delete_insert(spark, target, batch, keys, ["month"])
+    publish_weekly(spark, target, weekly_fact_rows(run))
     return read_back(spark, target, prior.schema, MART_COLUMNS)

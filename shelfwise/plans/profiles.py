@@ -99,13 +99,12 @@ def item_day_lookup(spark: SparkSession, raw_dir: str, item_sk: int = 2,
     run = Run(spark, raw_dir, "item_day_lookup")
     cs = run.raw.catalog_sales
     keys = run.date_dim.where(F.col("cal_dt") == F.lit(day)).select(F.col("d_date_sk").alias("_sk"))
-    return (cs.where(F.col("cs_item_sk") == F.lit(item_sk))
-            .join(keys, cs["cs_sold_date_sk"] == keys["_sk"], "left_semi"))
+    return P.lookup(cs, cs_item_sk=item_sk).join(keys, cs["cs_sold_date_sk"] == keys["_sk"], "left_semi")
 
 
 def table_preview(spark: SparkSession, raw_dir: str, n: int = 5) -> DataFrame:
     """Any ``n`` rows of the catalog sales table."""
-    return Run(spark, raw_dir, "table_preview").raw.catalog_sales.limit(n)
+    return P.preview(Run(spark, raw_dir, "table_preview").raw.catalog_sales, n)
 
 
 def approx_distinct_customers_by_item(spark: SparkSession, raw_dir: str) -> DataFrame:

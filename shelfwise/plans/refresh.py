@@ -19,7 +19,7 @@ from shelfwise.operators.staging import stage_customer
 from shelfwise.plans import customers as CJ
 from shelfwise.plans import facts as FJ
 from shelfwise.plans.context import Run, with_month
-from shelfwise.sources.tables import delete_insert, path_exists, write_table
+from shelfwise.sources.tables import path_exists, write_table
 
 
 def declared_checks() -> list[Q.Check]:
@@ -122,14 +122,9 @@ def refresh(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
                                "calendar_dt"), daily, ["month"])
     weekly = f"{root}/weekly_sales_inventory_fact"
     mart = f"{root}/fact_weekly_sales"
-    keys = ["warehouse_sk", "item_sk", "calendar_dt"]
     if path_exists(spark, weekly):
-        mark = spark.read.parquet(weekly).agg(F.max("calendar_dt")).first()[0] or FJ.EMPTY_MARK_DATE
-        batch = with_month(FJ.weekly_fact_rows(run, from_week_end=mark), "calendar_dt")
-        delete_insert(spark, weekly, batch, keys, ["month"])
-        mart_batch = spark.read.parquet(weekly).where(F.col("calendar_dt") >= F.lit(mark))
-        mart_keys = ["warehouse_sk", "item_sk", "year_number", "week_of_year", "date_sk", "calendar_dt"]
-        delete_insert(spark, mart, mart_batch.withColumn("update_time", F.current_date()), mart_keys, ["month"])
+        FJ.load_weekly(run, weekly)
+        FJ.publish_weekly(spark, mart, spark.read.parquet(weekly).drop("month"))
     else:
         write_table(with_month(FJ.weekly_fact_rows(run), "calendar_dt"), weekly, ["month"])
         write_table(spark.read.parquet(weekly).withColumn("update_time", F.current_date()), mart, ["month"])

@@ -154,6 +154,25 @@ def replace_from(spark: SparkSession, path: str, batch: DataFrame, col: str, mar
     remove_own_folder(spark, staging_batch)
 
 
+def append_distinct(spark: SparkSession, path: str, batch: DataFrame) -> None:
+    """Remove duplicates within the batch, then append it by column name."""
+    target_cols = spark.read.parquet(path).columns if path_exists(spark, path) else batch.columns
+    batch.distinct().select(*target_cols).write.mode("append").parquet(path)
+
+
+def high_water_mark(spark: SparkSession, path: str, col: str, default=None):
+    """The target's own latest value of ``col`` (``default`` when the table is empty)."""
+    value = spark.read.parquet(path).agg(F.max(col)).first()[0]
+    return default if value is None else value
+
+
+def since(df: DataFrame, col: str, mark, inclusive: bool = True) -> DataFrame:
+    """Rows from the mark onward (``>=``, or ``>`` when not inclusive); no mark keeps all."""
+    if mark is None:
+        return df
+    return df.where(F.col(col) >= F.lit(mark) if inclusive else F.col(col) > F.lit(mark))
+
+
 def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str) -> None:
     """Update rows whose key is in ``batch`` and insert the rest; batch keys must be unique."""
     dupes = batch.groupBy(key).count().where("count > 1").limit(1).count()
