@@ -7,7 +7,7 @@ extract stay as they are. One step is one full outer join of the open
 versions with the extract on the customer key; closed versions pass through
 without a shuffle.
 
-``history_step_as_written`` reproduces the original two-statement procedure
+``history_step_as_written`` reproduces the legacy two-statement procedure
 (insert rows that match no history row under plain equality, then close
 every differing row of a matching key), NULL handling included.
 """
@@ -105,7 +105,7 @@ def history_step(history: DataFrame, batch: DataFrame, valid_from: Column,
 def insert_versions(history: DataFrame, batch: DataFrame, valid_from: Column) -> DataFrame:
     """Add every extract row that equals no history row on all 18 columns, open from ``valid_from``.
 
-    Plain equality, as the original procedure: a row holding a NULL never
+    Plain equality, as the legacy procedure: a row holding a NULL never
     matches and is inserted again on every run.
     """
     h, e = history.alias("h"), batch.alias("e")
@@ -122,7 +122,7 @@ def insert_versions(history: DataFrame, batch: DataFrame, valid_from: Column) ->
 def expire_versions(history: DataFrame, batch: DataFrame, valid_until: Column) -> DataFrame:
     """Close every history row (open or closed) of a key in ``batch`` that differs from it.
 
-    The original comparison: strings and the address key differ only when
+    The legacy comparison: strings and the address key differ only when
     both sides are non-NULL and unequal; other numbers compare with NULL as 0.
     """
     h, e = history.alias("h"), batch.alias("e")
@@ -142,7 +142,7 @@ def expire_versions(history: DataFrame, batch: DataFrame, valid_until: Column) -
 
 
 def history_step_as_written(history: DataFrame, batch: DataFrame, valid_from: Column) -> DataFrame:
-    """The original procedure: insert unmatched rows, then close differing rows of matched keys."""
+    """The legacy procedure: insert unmatched rows, then close differing rows of matched keys."""
     return expire_versions(insert_versions(history, batch, valid_from), batch, valid_from)
 
 
@@ -202,7 +202,7 @@ def customer_profile(history: DataFrame, address: DataFrame, demo: DataFrame, ho
     """Newest version per customer, joined to the lookups and renamed to 18 columns.
 
     ``as_written=True`` looks households up by the demographics key of the
-    matched demographics row, as the original model did.
+    matched demographics row, as the legacy model did.
     """
     v = latest_versions(history)
     hh = household.join(income.select("ib_income_band_sk", "ib_upper_bound"),

@@ -2,7 +2,7 @@
 
 Model style (``weekly_fact``): ISO weeks labelled by the closing Sunday, sales
 left-joined to the week's stock, weeks of supply and a low-stock flag when
-stock covers less than a week. ``as_written=True`` reproduces the original
+stock covers less than a week. ``as_written=True`` reproduces the legacy
 model: calendar-year week groups, labels from the earliest matching Sunday
 (groups without one are dropped) and the average per selling day.
 

@@ -104,7 +104,7 @@ def customer_history_all_columns(spark: SparkSession, raw_dir: str) -> DataFrame
 
 
 def customer_history_all_columns_as_written(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """History exactly as the original insert-then-close procedure computes it."""
+    """History exactly as the legacy insert-then-close procedure computes it."""
     run = Run(spark, raw_dir, "customer_history_all_columns_as_written")
     paths = replay(run, "customer_history", C.history_step_as_written, by_day=True)
     return read_history(spark, paths, run.raw.customer_extract)
@@ -126,7 +126,7 @@ def customer_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def customer_profile_as_written(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Customer profile with households looked up by the demographics key, as originally joined."""
+    """Customer profile with households looked up by the demographics key, as the legacy model joined them."""
     run = Run(spark, raw_dir, "customer_profile_as_written")
     return C.customer_profile(snapshot_history(run), *lookups(run), as_written=True)
 

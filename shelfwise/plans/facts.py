@@ -105,7 +105,7 @@ def weekly_sales_inventory_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def weekly_sales_inventory_fact_as_written(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """The weekly fact as the original model computed it (calendar-year week groups)."""
+    """The weekly fact as the legacy model computed it (calendar-year week groups)."""
     run = Run(spark, raw_dir, "weekly_sales_inventory_fact_as_written")
     daily = daily_fact_rows(run).where(F.col("calendar_dt").isNotNull())
     stock = W.dated_stock(run.stock(), run.date_dim)
