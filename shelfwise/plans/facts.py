@@ -29,6 +29,23 @@ EMPTY_MARK_DATE = _dt.date(1900, 1, 1)
 
 # ---------------------------------------------------------------- building blocks
 
+# Largest list of source date keys turned into a scan filter for an incremental batch.
+MAX_KEY_FILTER = 20_000
+
+
+def recent_lines(lines: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Restrict lines to the date keys of ``bridge`` (already cut to recent dates) at the scan.
+
+    Keys do not rise with the date (second keys are far larger), so the key
+    list comes from the date dimension, not from a range guess. Parquet gets
+    the list as a filter and skips row groups holding only older keys.
+    """
+    keys = [r[0] for r in bridge.select("d_date_sk").limit(MAX_KEY_FILTER + 1).collect()]
+    if len(keys) > MAX_KEY_FILTER:
+        return lines
+    return lines.where(F.col("sold_date_sk").isin(keys))
+
+
 def daily_fact_rows(run: Run, delivered_before: str | None = None,
                     from_date: _dt.date | None = None) -> DataFrame:
     """Calendar-date daily fact (no ``update_time``), optionally for dates >= ``from_date``."""
@@ -36,7 +53,7 @@ def daily_fact_rows(run: Run, delivered_before: str | None = None,
     bridge = run.date_dim
     if from_date is not None:
         bridge = bridge.where(F.col("cal_dt") >= F.lit(from_date))
-        lines = S.conform_dates(lines, bridge, how="inner")
+        lines = S.conform_dates(recent_lines(lines, bridge), bridge, how="inner")
     else:
         lines = S.conform_dates(lines, bridge, how="left")
     return S.daily_sales(lines)
@@ -50,9 +67,11 @@ def weekly_fact_rows(run: Run, delivered_before: str | None = None,
     days before the mark.
     """
     bridge = run.date_dim
+    lines = run.lines(delivered_before=delivered_before)
     if from_week_end is not None:
         bridge = bridge.where(F.col("cal_dt") >= F.lit(from_week_end - _dt.timedelta(days=6)))
-    lines = S.conform_dates(run.lines(delivered_before=delivered_before), bridge, how="inner")
+        lines = recent_lines(lines, bridge)
+    lines = S.conform_dates(lines, bridge, how="inner")
     stock = W.dated_stock(run.stock(), bridge)
     fact = W.weekly_fact(lines, stock)
     if from_week_end is not None:

@@ -74,3 +74,35 @@ def missed_lines(folder: str, hour: int = 8) -> list[tuple]:
         WHERE cal_dt < (SELECT MAX(cal_dt) FROM staged p
                          WHERE p.t < CAST(s.load_day - 1 AS TIMESTAMP) + INTERVAL {hour} HOUR)
     """).fetchall()
+
+
+CUSTOMER_COLUMNS = ("c_customer_sk", "c_customer_id", "c_salutation", "c_first_name", "c_last_name",
+                    "c_preferred_cust_flag", "c_first_sales_date_sk", "c_first_shipto_date_sk",
+                    "c_last_review_date_sk", "c_login", "c_current_cdemo_sk", "c_current_hdemo_sk",
+                    "c_current_addr_sk", "c_birth_day", "c_birth_month", "c_birth_year", "c_birth_country",
+                    "c_email_address")
+STRINGLIKE = ("c_customer_id", "c_salutation", "c_first_name", "c_last_name", "c_preferred_cust_flag",
+              "c_login", "c_birth_country", "c_email_address", "c_current_addr_sk")
+
+
+def replay_history_as_written(folder: str) -> list[tuple]:
+    """The insert-then-close customer procedure run extract by extract with SQL DML."""
+    con = duckdb.connect()
+    cols = ", ".join(CUSTOMER_COLUMNS)
+    con.execute(f"CREATE TABLE ex AS SELECT DISTINCT {cols}, _extracted_at "
+                f"FROM read_parquet('{folder}/customer_extract.parquet')")
+    con.execute(f"CREATE TABLE h AS SELECT {cols}, CAST(NULL AS TIMESTAMP) AS start_date, "
+                "CAST(NULL AS TIMESTAMP) AS end_date FROM ex LIMIT 0")
+    same = " AND ".join(f"h.{c} = e.{c}" for c in CUSTOMER_COLUMNS)
+    differs = " OR ".join(
+        (f"(h.{c} IS NOT NULL AND e.{c} IS NOT NULL AND h.{c} <> e.{c})" if c in STRINGLIKE
+         else f"COALESCE(h.{c}, 0) <> COALESCE(e.{c}, 0)") for c in CUSTOMER_COLUMNS[1:])
+    for (ts,) in con.execute("SELECT DISTINCT _extracted_at FROM ex ORDER BY 1").fetchall():
+        day = dt.datetime.combine(ts.date(), dt.time())
+        con.execute("CREATE OR REPLACE TEMP TABLE e AS SELECT * EXCLUDE (_extracted_at) FROM ex WHERE _extracted_at = ?",
+                    [ts])
+        con.execute(f"INSERT INTO h SELECT e.*, ?, NULL FROM e WHERE NOT EXISTS (SELECT 1 FROM h WHERE {same})",
+                    [day])
+        con.execute(f"UPDATE h SET end_date = ? FROM e WHERE h.c_customer_sk = e.c_customer_sk AND ({differs})",
+                    [day])
+    return con.execute("SELECT * FROM h").fetchall()

@@ -35,3 +35,11 @@ def test_change_counts_add_up(spark, data_root):
         assert r["customers"] == r["new_customers"] + r["changed_customers"] + r["unchanged_customers"]
         assert prev == r["gone_customers"] + r["changed_customers"] + r["unchanged_customers"]
         prev = r["customers"]
+
+
+def test_as_written_history_matches_sql_procedure(spark, data_root):
+    import replay
+    for scale in ("sf0.001", "odd"):
+        folder = f"{data_root}/{scale}"
+        got = [tuple(r) for r in customers.customer_history_all_columns_as_written(spark, folder).collect()]
+        assert not oracle.diff(got, replay.replay_history_as_written(folder))
