@@ -15,6 +15,7 @@ Working folders live under the shared folder that the cluster names in
 from __future__ import annotations
 
 import datetime as _dt
+import tempfile
 import uuid
 from collections.abc import Sequence
 
@@ -23,14 +24,19 @@ from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared working folder, from ``spark.checkpoint.dir``."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    """The cluster's shared working folder, from ``spark.checkpoint.dir``.
+
+    Only a local-mode session (one machine, so its disk is shared by every
+    task) without the setting gets a fresh folder of its own; a cluster
+    session without it is an error.
+    """
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: configure a folder that every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwise-"))
         d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: configure a folder that every executor can reach"
-        )
     return d.rstrip("/")
 
 
