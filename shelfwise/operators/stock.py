@@ -92,3 +92,20 @@ def any_day_low_stock(dated_lines: DataFrame, closing_items: DataFrame) -> DataF
     return (j.withColumn("closing_qty", F.coalesce(F.col("_closing"), F.lit(0)).cast("bigint"))
              .withColumn("low_any_day", (m > 0) & (m > F.col("closing_qty")))
              .select("item_sk", "week_end_dt", "max_daily_quantity", "closing_qty", "low_any_day"))
+
+
+def warehouse_cover(dated_lines: DataFrame, closing_warehouses: DataFrame) -> DataFrame:
+    """Days of cover per warehouse and ISO week: closing stock over the average daily quantity sold.
+
+    One row per warehouse-week with sales or stock counts; a missing side is
+    0, and cover is NULL when nothing net was sold.
+    """
+    sold = (dated_lines.withColumn("week_end_dt", week_end_sunday("calendar_dt"))
+            .groupBy("warehouse_sk", "week_end_dt")
+            .agg(count_sum0("quantity").alias("_sold")))
+    c = closing_warehouses.select("warehouse_sk", "week_end_dt", F.col("closing_qty").alias("_closing"))
+    j = sold.join(c, ["warehouse_sk", "week_end_dt"], "full_outer")
+    closing = F.coalesce(F.col("_closing"), F.lit(0)).cast("bigint")
+    qty = F.coalesce(F.col("_sold"), F.lit(0)).cast("bigint")
+    return j.select("warehouse_sk", "week_end_dt", closing.alias("closing_qty"), qty.alias("sum_qty_wk"),
+                    ratio6(closing * 7, qty).alias("days_of_cover"))

@@ -92,3 +92,9 @@ def low_supply_items(spark: SparkSession, raw_dir: str) -> DataFrame:
 def low_stock_alerts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every low-stock alert with its warehouse and week."""
     return R.low_stock_alerts(weekly_fact_rows(Run(spark, raw_dir, "low_stock_alerts")))
+
+
+def warehouse_weekly_cover(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Days of stock cover per warehouse and ISO week, from closing stock and the week's sales."""
+    run = Run(spark, raw_dir, "warehouse_weekly_cover")
+    return K.warehouse_cover(_dated_lines(run), K.closing_by_warehouse(_closing(run)))
