@@ -145,19 +145,34 @@ def replace_from(spark: SparkSession, path: str, batch: DataFrame, col: str, mar
     """Delete rows with ``col >= mark`` and append the distinct batch rows.
 
     A NULL mark deletes nothing. Only partitions holding deleted or new rows
-    are rewritten.
+    are rewritten; if one of them would end up empty (dynamic overwrite
+    cannot empty a partition), the table is rewritten whole instead.
     """
     target = spark.read.parquet(path)
     staging_batch = _staging_path(path) + "-batch"
     write_table(batch.distinct(), staging_batch)
     batch = spark.read.parquet(staging_batch)
     drop: Column = F.lit(False) if mark is None else (F.col(col) >= F.lit(mark))
-    touched = _touched(target.where(drop), partition_by).unionByName(
-        _touched(batch, partition_by)).distinct()
+    touched_path = _staging_path(path) + "-touched"
+    write_table(_touched(target.where(drop), partition_by).unionByName(
+        _touched(batch, partition_by)).distinct(), touched_path)
+    touched = spark.read.parquet(touched_path)
     kept = _in_partitions(target, touched, partition_by).where(~drop | F.col(col).isNull())
     rows = kept.unionByName(batch.select(*target.columns))
-    _overwrite_via_staging(spark, rows, path, partition_by)
-    remove_own_folder(spark, staging_batch)
+    staging = _staging_path(path)
+    write_table(rows, staging, partition_by)
+    staged = spark.read.parquet(staging)
+    emptied = touched.join(_touched(staged, partition_by),
+                           [touched[c].eqNullSafe(staged[c]) for c in partition_by], "left_anti")
+    if emptied.limit(1).count():
+        untouched = target.join(touched, [target[c].eqNullSafe(touched[c]) for c in partition_by],
+                                "left_anti")
+        replace_table(spark, untouched.unionByName(staged.select(*target.columns)), path, partition_by)
+    else:
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(path))
+    for own in (staging, staging_batch, touched_path):
+        remove_own_folder(spark, own)
 
 
 def append_distinct(spark: SparkSession, path: str, batch: DataFrame) -> None:

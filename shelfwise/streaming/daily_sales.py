@@ -60,9 +60,13 @@ def _sink(target: str):
 
 def start(spark: SparkSession, landing: dict[str, str], schemas: dict[str, object], bridge: DataFrame,
           target: str, checkpoint: str, late_cutoff_days: int | None = None,
-          available_now: bool = True) -> StreamingQuery:
-    """Start (or resume from ``checkpoint``) the streaming daily fact into ``target``."""
-    agg = daily_aggregate(staged_stream(spark, landing, schemas), bridge, late_cutoff_days)
+          available_now: bool = True, files_per_trigger: int = 1) -> StreamingQuery:
+    """Start (or resume from ``checkpoint``) the streaming daily fact into ``target``.
+
+    ``files_per_trigger`` bounds each micro-batch per channel; raise it for busy landing folders.
+    """
+    agg = daily_aggregate(staged_stream(spark, landing, schemas, files_per_trigger), bridge,
+                          late_cutoff_days)
     writer = (agg.writeStream.outputMode("update").foreachBatch(_sink(target))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
