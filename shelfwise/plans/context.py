@@ -26,11 +26,17 @@ DATE_DIM_MAX_ROWS = 100_000
 class Run:
     """One run of a job over the raw tables under ``raw_dir``."""
 
-    def __init__(self, spark: SparkSession, raw_dir: str, job: str, out_dir: str | None = None):
+    def __init__(self, spark: SparkSession, raw_dir: str, job: str, out_dir: str | None = None,
+                 as_of=None):
         self.spark = spark
         self.raw = RawLayer(spark, raw_dir)
         self.job = job
         self._out_dir = out_dir
+        self.as_of = as_of
+
+    def run_date(self):
+        """The load's date stamp: ``as_of`` when given, else today."""
+        return F.lit(self.as_of).cast("date") if self.as_of is not None else F.current_date()
 
     @cached_property
     def out_dir(self) -> str:

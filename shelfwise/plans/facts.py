@@ -109,10 +109,13 @@ def calendar_dimension(spark: SparkSession, raw_dir: str) -> DataFrame:
     return run.publish(df, "dim_calendar", df.columns)
 
 
-def daily_sales_fact(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Full build of the daily fact per warehouse, item and calendar date, month-partitioned."""
-    run = Run(spark, raw_dir, "daily_sales_fact")
-    df = with_month(daily_fact_rows(run).withColumn("update_time", F.current_date()), "calendar_dt")
+def daily_sales_fact(spark: SparkSession, raw_dir: str, as_of: _dt.date | None = None) -> DataFrame:
+    """Full build of the daily fact per warehouse, item and calendar date, month-partitioned.
+
+    ``update_time`` is ``as_of`` (today by default).
+    """
+    run = Run(spark, raw_dir, "daily_sales_fact", as_of=as_of)
+    df = with_month(daily_fact_rows(run).withColumn("update_time", run.run_date()), "calendar_dt")
     return run.publish(df, "daily_sales_fact", DAILY_FACT_COLUMNS, ["month"])
 
 
@@ -165,7 +168,7 @@ def load_daily(run: Run, target: str, delivered_before: str | None = None):
     mark = high_water_mark(run.spark, target, "calendar_dt", EMPTY_MARK_DATE)
     batch = with_month(
         daily_fact_rows(run, delivered_before, from_date=mark)
-        .withColumn("update_time", F.current_date()), "calendar_dt")
+        .withColumn("update_time", run.run_date()), "calendar_dt")
     delete_insert(run.spark, target, batch, DAILY_KEYS, ["month"])
     return mark
 
@@ -203,20 +206,21 @@ def load_weekly_by_key(run: Run, target: str):
     return mark
 
 
-def publish_weekly(spark: SparkSession, mart: str, weekly: DataFrame):
+def publish_weekly(spark: SparkSession, mart: str, weekly: DataFrame, run_date=None):
     """Copy weeks closing on or after the mart's latest week into the mart, stamped with the run date."""
     mark = high_water_mark(spark, mart, "calendar_dt", EMPTY_MARK_DATE)
-    batch = since(weekly, "calendar_dt", mark).withColumn("update_time", F.current_date())
+    stamp = F.current_date() if run_date is None else run_date
+    batch = since(weekly, "calendar_dt", mark).withColumn("update_time", stamp)
     delete_insert(spark, mart, with_month(batch, "calendar_dt"), MART_KEYS, ["month"])
     return mark
 
 
-def daily_sales_fact_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:
+def daily_sales_fact_incremental(spark: SparkSession, raw_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """Daily incremental load applied to the fact built from the earlier deliveries."""
-    run = Run(spark, raw_dir, "daily_sales_fact_incremental")
+    run = Run(spark, raw_dir, "daily_sales_fact_incremental", as_of=as_of)
     target = run.path("daily_sales_fact")
     prior = with_month(daily_fact_rows(run, PRIOR_LOAD_CUTOFF)
-                       .withColumn("update_time", F.current_date()), "calendar_dt")
+                       .withColumn("update_time", run.run_date()), "calendar_dt")
     write_table(prior, target, ["month"])
     load_daily(run, target)
     return read_back(spark, target, prior.schema, DAILY_FACT_COLUMNS)
@@ -253,12 +257,12 @@ def weekly_fact_by_key_incremental(spark: SparkSession, raw_dir: str) -> DataFra
     return read_back(spark, target, prior.schema, W.WEEKLY_BY_KEY_COLUMNS)
 
 
-def weekly_sales_mart(spark: SparkSession, raw_dir: str) -> DataFrame:
+def weekly_sales_mart(spark: SparkSession, raw_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """Publish new and reopened weeks to the reporting mart, stamped with the run date."""
-    run = Run(spark, raw_dir, "weekly_sales_mart")
+    run = Run(spark, raw_dir, "weekly_sales_mart", as_of=as_of)
     target = run.path("fact_weekly_sales")
     prior = with_month(weekly_fact_rows(run, PRIOR_LOAD_CUTOFF)
-                       .withColumn("update_time", F.current_date()), "calendar_dt")
+                       .withColumn("update_time", run.run_date()), "calendar_dt")
     write_table(prior, target, ["month"])
-    publish_weekly(spark, target, weekly_fact_rows(run))
+    publish_weekly(spark, target, weekly_fact_rows(run), run.run_date())
     return read_back(spark, target, prior.schema, MART_COLUMNS)

@@ -108,9 +108,12 @@ def _apply_new_extracts(run: Run, root: str) -> int:
     return len(times)
 
 
-def refresh(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
-    """Run the whole refresh into the warehouse folder ``root``; returns the check results."""
-    run = Run(spark, raw_dir, "refresh_warehouse", out_dir=root)
+def refresh(spark: SparkSession, raw_dir: str, root: str, as_of=None) -> DataFrame:
+    """Run the whole refresh into the warehouse folder ``root``; returns the check results.
+
+    ``as_of`` stamps the loads (today by default).
+    """
+    run = Run(spark, raw_dir, "refresh_warehouse", out_dir=root, as_of=as_of)
     _apply_new_extracts(run, root)
     write_table(run.calendar, f"{root}/dim_calendar")
     write_table(cal.date_bridge(run.raw.date_dim), f"{root}/date_bridge")
@@ -118,16 +121,16 @@ def refresh(spark: SparkSession, raw_dir: str, root: str) -> DataFrame:
     if path_exists(spark, daily):
         FJ.load_daily(run, daily)
     else:
-        write_table(with_month(FJ.daily_fact_rows(run).withColumn("update_time", F.current_date()),
+        write_table(with_month(FJ.daily_fact_rows(run).withColumn("update_time", run.run_date()),
                                "calendar_dt"), daily, ["month"])
     weekly = f"{root}/weekly_sales_inventory_fact"
     mart = f"{root}/fact_weekly_sales"
     if path_exists(spark, weekly):
         FJ.load_weekly(run, weekly)
-        FJ.publish_weekly(spark, mart, spark.read.parquet(weekly).drop("month"))
+        FJ.publish_weekly(spark, mart, spark.read.parquet(weekly).drop("month"), run.run_date())
     else:
         write_table(with_month(FJ.weekly_fact_rows(run), "calendar_dt"), weekly, ["month"])
-        write_table(spark.read.parquet(weekly).withColumn("update_time", F.current_date()), mart, ["month"])
+        write_table(spark.read.parquet(weekly).withColumn("update_time", run.run_date()), mart, ["month"])
     write_table(FJ.weekly_by_key_rows(run), f"{root}/weekly_fact_by_key", ["sold_yr_num"])
     history = spark.read.parquet(f"{root}/customer_history")
     profile = C.customer_profile(history, *CJ.lookups(run))
