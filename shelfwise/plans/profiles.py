@@ -133,5 +133,5 @@ def approx_heavy_hitter_items(spark: SparkSession, raw_dir: str, min_share: floa
 
 def approx_weekly_quantity_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per ISO week: items sold, and approximate median and 90th percentile of item quantities."""
-    from shelfwise.plans.stock import item_weeks
-    return P.weekly_quantiles(item_weeks(Run(spark, raw_dir, "approx_weekly_quantity_quantiles")))
+    from shelfwise.plans.stock import item_week_sums
+    return P.weekly_quantiles(item_week_sums(Run(spark, raw_dir, "approx_weekly_quantity_quantiles")))

@@ -59,9 +59,14 @@ def item_weekly_metrics_by_channel(spark: SparkSession, raw_dir: str) -> DataFra
                     "sum_profit_wk", "avg_qty_dy"))
 
 
+def item_week_sums(run: Run) -> DataFrame:
+    """Item-week sales sums only: the rows of the item metrics without their stock columns."""
+    return K.item_week_sales(_dated_lines(run))
+
+
 def _performers(spark, raw_dir, job, metric, top):
     run = Run(spark, raw_dir, job)
-    return R.weekly_performers(item_weeks(run), metric, 10, top)
+    return R.weekly_performers(item_week_sums(run), metric, 10, top)
 
 
 def weekly_top_items_by_amount(spark: SparkSession, raw_dir: str) -> DataFrame:
