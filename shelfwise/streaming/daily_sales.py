@@ -53,8 +53,7 @@ def daily_aggregate(lines: DataFrame, bridge: DataFrame, late_cutoff_days: int |
 
 def _sink(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch.withColumn("batch", F.lit(batch_id).cast("bigint")),
-                    f"{target}/updates/batch={batch_id}")
+        write_table(batch, f"{target}/updates/batch={batch_id}")
     return write
 
 
@@ -74,7 +73,7 @@ def start(spark: SparkSession, landing: dict[str, str], schemas: dict[str, objec
 
 
 def current(spark: SparkSession, target: str) -> DataFrame:
-    """The latest value of every key in the update log."""
+    """The latest value of every key in the update log (``batch`` comes from the folder names)."""
     log = spark.read.parquet(f"{target}/updates")
     w = Window.partitionBy(*KEYS).orderBy(F.col("batch").desc())
     return (log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
