@@ -76,30 +76,43 @@ def _differs(a: str, b: str, cols: Sequence[str]) -> Column:
     return cond
 
 
-def history_step(history: DataFrame, batch: DataFrame, valid_from: Column,
-                 tracked: Sequence[str] = SNAPSHOT_TRACKED) -> DataFrame:
-    """Apply one extract to the history (null-safe, open versions only).
+def open_version_step(open_versions: DataFrame, batch: DataFrame, valid_from: Column,
+                      tracked: Sequence[str] = SNAPSHOT_TRACKED) -> DataFrame:
+    """Apply one extract to the open versions only.
 
-    ``valid_from`` is a TIMESTAMP_NTZ literal: the instant versions open and close.
+    Returns the rows this step produces with a ``state`` column: ``open`` for
+    the versions open afterwards and ``closed`` for the versions it closed.
+    Closed versions from earlier steps are never read or rewritten.
     """
-    open_h = history.where(F.col("end_date").isNull()).alias("h")
-    closed_h = history.where(F.col("end_date").isNotNull())
+    h = open_versions.alias("h")
     e = batch.alias("e")
-    j = open_h.join(e, F.col(f"h.{KEY}") == F.col(f"e.{KEY}"), "full_outer")
+    j = h.join(e, F.col(f"h.{KEY}") == F.col(f"e.{KEY}"), "full_outer")
     has_h = F.col(f"h.{KEY}").isNotNull()
     has_e = F.col(f"e.{KEY}").isNotNull()
     changed = has_h & has_e & _differs("h", "e", tracked)
     old = F.when(has_h, F.struct(
         *[F.col(f"h.{c}").alias(c) for c in CUSTOMER_COLUMNS],
         F.col("h.start_date").alias("start_date"),
-        F.when(changed, valid_from).otherwise(F.lit(None).cast("timestamp_ntz")).alias("end_date")))
+        F.when(changed, valid_from).otherwise(F.lit(None).cast("timestamp_ntz")).alias("end_date"),
+        F.when(changed, F.lit("closed")).otherwise(F.lit("open")).alias("state")))
     new = F.when(has_e & (~has_h | changed), F.struct(
         *[F.col(f"e.{c}").alias(c) for c in CUSTOMER_COLUMNS],
         valid_from.alias("start_date"),
-        F.lit(None).cast("timestamp_ntz").alias("end_date")))
-    versions = (j.select(F.explode(F.array(old, new)).alias("v"))
-                .where(F.col("v").isNotNull()).select("v.*"))
-    return closed_h.select(*HISTORY_COLUMNS).unionByName(versions)
+        F.lit(None).cast("timestamp_ntz").alias("end_date"),
+        F.lit("open").alias("state")))
+    return (j.select(F.explode(F.array(old, new)).alias("v"))
+            .where(F.col("v").isNotNull()).select("v.*"))
+
+
+def history_step(history: DataFrame, batch: DataFrame, valid_from: Column,
+                 tracked: Sequence[str] = SNAPSHOT_TRACKED) -> DataFrame:
+    """Apply one extract to the whole history (null-safe, open versions only).
+
+    ``valid_from`` is a TIMESTAMP_NTZ literal: the instant versions open and close.
+    """
+    closed_h = history.where(F.col("end_date").isNotNull())
+    step = open_version_step(current_versions(history), batch, valid_from, tracked)
+    return closed_h.select(*HISTORY_COLUMNS).unionByName(step.select(*HISTORY_COLUMNS))
 
 
 def insert_versions(history: DataFrame, batch: DataFrame, valid_from: Column) -> DataFrame:

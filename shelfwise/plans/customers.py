@@ -1,9 +1,12 @@
 """Customer jobs: history replays, the wide dimension, profiles, marts and change counts.
 
 A replay applies the extracts in delivery order and writes the history after
-each one as a new version folder (``v0001``, ``v0002``, ...), so every
-intermediate state stays readable and a failed step never damages the last
-good version.
+each one. The null-safe histories are kept as steps (``step=i/state=open`` and
+``step=i/state=closed``): a step joins and rewrites only the open versions and
+appends the versions it closed, so its cost follows the number of customers,
+not the length of their history. Every intermediate state stays readable and
+a failed step never damages an earlier one. The legacy procedure, which
+rewrites closed versions too, keeps one whole folder per extract.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.functions.calendar import week_end_sunday
 from shelfwise.functions.numeric import money_sum
@@ -43,7 +47,11 @@ def extract_times(extracts: DataFrame) -> list:
 
 def replay(run: Run, table: str, step: Step, by_day: bool = False,
            limit: int | None = None) -> list[str]:
-    """Apply extracts in order, writing the history after each; returns the version paths."""
+    """Apply extracts in order with a whole-history ``step``, writing the history after each.
+
+    Returns the version paths (``v0001``, ...). Used where a step may rewrite
+    closed versions (the legacy procedure); see ``replay_open`` otherwise.
+    """
     spark = run.spark
     extracts = stage_customer(run.raw.customer_extract)
     times = extract_times(extracts)
@@ -63,23 +71,66 @@ def replay(run: Run, table: str, step: Step, by_day: bool = False,
 
 
 def read_history(spark: SparkSession, paths: list[str], extracts_schema_source: DataFrame) -> DataFrame:
+    """The last version written by ``replay`` (an empty history when there is none)."""
     schema = C.empty_history(extracts_schema_source).schema
     if not paths:
         return C.empty_history(extracts_schema_source)
     return read_back(spark, paths[-1], schema, C.HISTORY_COLUMNS)
 
 
-def _snapshot_step(h, b, v):
-    return C.history_step(h, b, v, C.SNAPSHOT_TRACKED)
-
-
-def _all_columns_step(h, b, v):
-    return C.history_step(h, b, v, C.ALL_TRACKED)
+class History:
+    """A history kept as steps: ``step=i/state=open`` holds the versions open after
+    extract i, ``step=i/state=closed`` the versions extract i closed. The history
+    after extract n is the open versions of step n plus every closed version up
+    to step n, so a step reads and rewrites only the open versions."""
+
+    def __init__(self, spark: SparkSession, path: str, schema):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.steps = 0
+
+    def _stored(self) -> DataFrame:
+        stored = T.StructType([*self.schema.fields, T.StructField("step", T.IntegerType()),
+                               T.StructField("state", T.StringType())])
+        return self.spark.read.schema(stored).parquet(self.path)
+
+    def open_versions(self, step: int | None = None) -> DataFrame:
+        n = self.steps if step is None else step
+        return (self._stored().where((F.col("step") == n) & (F.col("state") == "open"))
+                .select(*C.HISTORY_COLUMNS))
+
+    def as_of(self, step: int | None = None) -> DataFrame:
+        """The whole history after extract ``step`` (the latest by default)."""
+        n = self.steps if step is None else step
+        if n == 0:
+            return self.spark.createDataFrame([], self.schema).select(*C.HISTORY_COLUMNS)
+        stored = self._stored()
+        keep = (((F.col("state") == "open") & (F.col("step") == n))
+                | ((F.col("state") == "closed") & (F.col("step") <= n)))
+        return stored.where(keep).select(*C.HISTORY_COLUMNS)
+
+    def append_step(self, rows: DataFrame) -> None:
+        n = self.steps + 1
+        rows.write.mode("overwrite").partitionBy("state").parquet(f"{self.path}/step={n}")
+        self.steps = n
+
+
+def replay_open(run: Run, table: str, tracked, by_day: bool = False) -> History:
+    """Apply extracts in order, writing each step's open and newly closed versions."""
+    extracts = stage_customer(run.raw.customer_extract)
+    schema = C.empty_history(extracts).schema
+    hist = History(run.spark, run.path(table), schema)
+    open_now = C.empty_history(extracts)
+    for ts in extract_times(extracts):
+        batch = C.extract_batch(extracts, _ts_literal(ts))
+        valid_from = _day_literal(ts) if by_day else _ts_literal(ts)
+        hist.append_step(C.open_version_step(open_now, batch, valid_from, tracked))
+        open_now = hist.open_versions()
+    return hist
 
 
-def snapshot_history(run: Run, limit: int | None = None) -> DataFrame:
-    paths = replay(run, "customer_snapshot", _snapshot_step, limit=limit)
-    return read_history(run.spark, paths, run.raw.customer_extract)
+def snapshot_history(run: Run, step: int | None = None) -> DataFrame:
+    """The name/email/address history after every extract (or after extract ``step``)."""
+    return replay_open(run, "customer_snapshot", C.SNAPSHOT_TRACKED).as_of(step)
 
 
 def lookups(run: Run) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
@@ -99,8 +150,7 @@ def customer_snapshot(spark: SparkSession, raw_dir: str) -> DataFrame:
 def customer_history_all_columns(spark: SparkSession, raw_dir: str) -> DataFrame:
     """History versioned on every column, dated by the run day, compared null-safely."""
     run = Run(spark, raw_dir, "customer_history_all_columns")
-    paths = replay(run, "customer_history", _all_columns_step, by_day=True)
-    return read_history(spark, paths, run.raw.customer_extract)
+    return replay_open(run, "customer_history", C.ALL_TRACKED, by_day=True).as_of()
 
 
 def customer_history_all_columns_as_written(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -113,8 +163,7 @@ def customer_history_all_columns_as_written(spark: SparkSession, raw_dir: str) -
 def customer_wide_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Update the all-column history, then rebuild the 45-column wide dimension."""
     run = Run(spark, raw_dir, "customer_wide_refresh")
-    paths = replay(run, "customer_history", _all_columns_step, by_day=True)
-    history = read_history(spark, paths, run.raw.customer_extract)
+    history = replay_open(run, "customer_history", C.ALL_TRACKED, by_day=True).as_of()
     wide = C.customer_wide(history, *lookups(run))
     return run.publish(wide, "dim_customer_wide", C.WIDE_COLUMNS)
 
@@ -151,14 +200,12 @@ def load_customer_mart(spark: SparkSession, target: str, new_rows: DataFrame) ->
 def customer_mart_incremental(spark: SparkSession, raw_dir: str, prior_extracts: int = 3) -> DataFrame:
     """Mart built from the first extracts, then upserted with the newer versions of all extracts."""
     run = Run(spark, raw_dir, "customer_mart_incremental")
-    paths = replay(run, "customer_snapshot", _snapshot_step)
-    ex = run.raw.customer_extract
+    hist = replay_open(run, "customer_snapshot", C.SNAPSHOT_TRACKED)
     lk = lookups(run)
-    prior_hist = read_history(spark, paths[:prior_extracts], ex)
-    prior = C.customer_mart(C.customer_profile(prior_hist, *lk))
+    prior = C.customer_mart(C.customer_profile(hist.as_of(min(prior_extracts, hist.steps)), *lk))
     target = run.path("dim_customer")
     write_table(prior, target)
-    new_rows = C.customer_mart(C.customer_profile(read_history(spark, paths, ex), *lk))
+    new_rows = C.customer_mart(C.customer_profile(hist.as_of(), *lk))
     load_customer_mart(spark, target, new_rows)
     return read_back(spark, target, prior.schema, C.MART_COLUMNS)
 
