@@ -24,7 +24,7 @@ from shelfwise.operators import sales as S
 from shelfwise.operators.joins import small_side
 from shelfwise.operators.staging import stage_customer
 from shelfwise.plans.context import Run, read_back
-from shelfwise.sources.tables import upsert, write_table
+from shelfwise.sources.tables import path_exists, upsert, write_table
 
 # Household and income-band lookups are fixed-size (7,200 and 20 rows).
 LOOKUP_MAX_ROWS = 100_000
@@ -84,9 +84,17 @@ class History:
     after extract n is the open versions of step n plus every closed version up
     to step n, so a step reads and rewrites only the open versions."""
 
-    def __init__(self, spark: SparkSession, path: str, schema):
+    def __init__(self, spark: SparkSession, path: str, schema, steps: int = 0):
         self.spark, self.path, self.schema = spark, path, schema
-        self.steps = 0
+        self.steps = steps
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, schema) -> "History":
+        """An existing history at ``path`` (its latest step found from the stored partitions), or a new one."""
+        hist = cls(spark, path, schema)
+        if path_exists(spark, path):
+            hist.steps = hist._stored().agg(F.max("step")).first()[0] or 0
+        return hist
 
     def _stored(self) -> DataFrame:
         stored = T.StructType([*self.schema.fields, T.StructField("step", T.IntegerType()),

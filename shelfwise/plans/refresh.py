@@ -74,38 +74,37 @@ def _latest_extract(extracts: DataFrame) -> DataFrame:
     return extracts.where(F.col("_extracted_at") == at)
 
 
-def _tables(spark: SparkSession, run: Run, root: str) -> dict[str, DataFrame]:
+def _tables(spark: SparkSession, run: Run, root: str, history: DataFrame) -> dict[str, DataFrame]:
     raw = run.raw
     t = {name: raw.table(name) for name in ("catalog_sales", "web_sales", "inventory", "date_dim",
                                              "item_dim", "customer_demographics")}
     t["customer_latest"] = _latest_extract(raw.customer_extract)
-    for name in ("customer_history", "date_bridge", "dim_calendar", "daily_sales_fact",
+    t["customer_history"] = history
+    for name in ("date_bridge", "dim_calendar", "daily_sales_fact",
                  "weekly_sales_inventory_fact", "fact_weekly_sales", "dim_customer", "weekly_fact_by_key"):
         t[name] = spark.read.parquet(f"{root}/{name}")
     return t
 
 
-def _apply_new_extracts(run: Run, root: str) -> int:
-    """Apply extracts newer than the last applied one to the customer history."""
+def _apply_new_extracts(run: Run, root: str) -> CJ.History:
+    """Apply the extracts newer than the last applied one to the customer history.
+
+    Each applied extract becomes one history step, and its time is recorded
+    next to it, so a rerun after a failure resumes after the last finished step.
+    """
     spark = run.spark
-    hist_path, state_path = f"{root}/customer_history", f"{root}/_state/customer_extracts"
     extracts = stage_customer(run.raw.customer_extract)
-    done = spark.read.parquet(state_path).agg(F.max("extracted_at")).first()[0] \
-        if path_exists(spark, state_path) else None
-    times = [t for t in CJ.extract_times(extracts) if done is None or t > done]
-    history = (spark.read.parquet(hist_path).select(*C.HISTORY_COLUMNS) if path_exists(spark, hist_path)
-               else C.empty_history(extracts))
-    for ts in times:
+    hist = CJ.History.open(spark, f"{root}/customer_history", C.empty_history(extracts).schema)
+    state_path = f"{root}/_state/customer_extracts"
+    done = (spark.read.parquet(state_path).where(F.col("step") <= hist.steps)
+            .agg(F.max("extracted_at")).first()[0] if path_exists(spark, state_path) else None)
+    for ts in [t for t in CJ.extract_times(extracts) if done is None or t > done]:
         at = F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
-        history = C.history_step(history, C.extract_batch(extracts, at), at)
-        staged = f"{root}/_state/history_next"
-        write_table(history, staged)
-        history = spark.read.parquet(staged)
-        write_table(history, hist_path)
-        history = spark.read.parquet(hist_path).select(*C.HISTORY_COLUMNS)
-        write_table(spark.range(1).select(at.alias("extracted_at")), state_path + "_next")
-        spark.read.parquet(state_path + "_next").write.mode("append").parquet(state_path)
-    return len(times)
+        open_now = hist.open_versions() if hist.steps else C.empty_history(extracts)
+        hist.append_step(C.open_version_step(open_now, C.extract_batch(extracts, at), at))
+        (spark.range(1).select(F.lit(hist.steps).alias("step"), at.alias("extracted_at"))
+         .write.mode("append").parquet(state_path))
+    return hist
 
 
 def refresh(spark: SparkSession, raw_dir: str, root: str, as_of=None) -> DataFrame:
@@ -114,7 +113,7 @@ def refresh(spark: SparkSession, raw_dir: str, root: str, as_of=None) -> DataFra
     ``as_of`` stamps the loads (today by default).
     """
     run = Run(spark, raw_dir, "refresh_warehouse", out_dir=root, as_of=as_of)
-    _apply_new_extracts(run, root)
+    history = _apply_new_extracts(run, root).as_of()
     write_table(run.calendar, f"{root}/dim_calendar")
     write_table(cal.date_bridge(run.raw.date_dim), f"{root}/date_bridge")
     daily = f"{root}/daily_sales_fact"
@@ -132,7 +131,6 @@ def refresh(spark: SparkSession, raw_dir: str, root: str, as_of=None) -> DataFra
         write_table(with_month(FJ.weekly_fact_rows(run), "calendar_dt"), weekly, ["month"])
         write_table(spark.read.parquet(weekly).withColumn("update_time", run.run_date()), mart, ["month"])
     write_table(FJ.weekly_by_key_rows(run), f"{root}/weekly_fact_by_key", ["sold_yr_num"])
-    history = spark.read.parquet(f"{root}/customer_history")
     profile = C.customer_profile(history, *CJ.lookups(run))
     write_table(profile, f"{root}/customer_profile")
     customer_mart = f"{root}/dim_customer"
@@ -141,7 +139,7 @@ def refresh(spark: SparkSession, raw_dir: str, root: str, as_of=None) -> DataFra
         CJ.load_customer_mart(spark, customer_mart, new_rows)
     else:
         write_table(new_rows, customer_mart)
-    return Q.failure_counts(_tables(spark, run, root), declared_checks())
+    return Q.failure_counts(_tables(spark, run, root, history), declared_checks())
 
 
 def refresh_warehouse(spark: SparkSession, raw_dir: str) -> DataFrame:
