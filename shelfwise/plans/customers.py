@@ -97,6 +97,8 @@ class History:
         return hist
 
     def _stored(self) -> DataFrame:
+        if self.schema is None:
+            return self.spark.read.parquet(self.path)
         stored = T.StructType([*self.schema.fields, T.StructField("step", T.IntegerType()),
                                T.StructField("state", T.StringType())])
         return self.spark.read.schema(stored).parquet(self.path)
@@ -122,6 +124,34 @@ class History:
         self.steps = n
 
 
+def apply_extracts(spark: SparkSession, path: str, extracts: DataFrame, tracked=C.SNAPSHOT_TRACKED,
+                   by_day: bool = False, parts: bool = False) -> History:
+    """Apply the extracts in ``extracts`` that the history at ``path`` has not seen yet.
+
+    Each extract becomes one step, and its time is recorded in ``_applied``
+    beside the steps once the step is written. A rerun after a failure skips
+    finished extracts; re-applying the one whose record was lost changes
+    nothing, because the open versions already hold its values.
+
+    With ``parts`` (extracts that may arrive split over several calls) the
+    latest recorded time is applied again too, which for the same reason
+    only adds the keys of a part not seen yet.
+    """
+    staged = stage_customer(extracts)
+    hist = History.open(spark, path, C.empty_history(staged).schema)
+    applied = f"{path}/_applied"
+    done = (spark.read.parquet(applied).where(F.col("step") <= hist.steps)
+            .agg(F.max("extracted_at")).first()[0] if path_exists(spark, applied) else None)
+    for ts in [t for t in extract_times(staged) if done is None or t > done or (parts and t == done)]:
+        at = _ts_literal(ts)
+        valid_from = _day_literal(ts) if by_day else at
+        open_now = hist.open_versions() if hist.steps else C.empty_history(staged)
+        hist.append_step(C.open_version_step(open_now, C.extract_batch(staged, at), valid_from, tracked))
+        (spark.range(1).select(F.lit(hist.steps).alias("step"), at.alias("extracted_at"))
+         .write.mode("append").parquet(applied))
+    return hist
+
+
 def replay_open(run: Run, table: str, tracked, by_day: bool = False) -> History:
     """Apply extracts in order, writing each step's open and newly closed versions."""
     extracts = stage_customer(run.raw.customer_extract)

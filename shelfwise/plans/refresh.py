@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from shelfwise.operators import calendar as cal
 from shelfwise.operators import checks as Q
 from shelfwise.operators import customers as C
-from shelfwise.operators.staging import stage_customer
 from shelfwise.plans import customers as CJ
 from shelfwise.plans import facts as FJ
 from shelfwise.plans.context import Run, with_month
@@ -86,34 +85,13 @@ def _tables(spark: SparkSession, run: Run, root: str, history: DataFrame) -> dic
     return t
 
 
-def _apply_new_extracts(run: Run, root: str) -> CJ.History:
-    """Apply the extracts newer than the last applied one to the customer history.
-
-    Each applied extract becomes one history step, and its time is recorded
-    next to it, so a rerun after a failure resumes after the last finished step.
-    """
-    spark = run.spark
-    extracts = stage_customer(run.raw.customer_extract)
-    hist = CJ.History.open(spark, f"{root}/customer_history", C.empty_history(extracts).schema)
-    state_path = f"{root}/_state/customer_extracts"
-    done = (spark.read.parquet(state_path).where(F.col("step") <= hist.steps)
-            .agg(F.max("extracted_at")).first()[0] if path_exists(spark, state_path) else None)
-    for ts in [t for t in CJ.extract_times(extracts) if done is None or t > done]:
-        at = F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
-        open_now = hist.open_versions() if hist.steps else C.empty_history(extracts)
-        hist.append_step(C.open_version_step(open_now, C.extract_batch(extracts, at), at))
-        (spark.range(1).select(F.lit(hist.steps).alias("step"), at.alias("extracted_at"))
-         .write.mode("append").parquet(state_path))
-    return hist
-
-
 def refresh(spark: SparkSession, raw_dir: str, root: str, as_of=None) -> DataFrame:
     """Run the whole refresh into the warehouse folder ``root``; returns the check results.
 
     ``as_of`` stamps the loads (today by default).
     """
     run = Run(spark, raw_dir, "refresh_warehouse", out_dir=root, as_of=as_of)
-    history = _apply_new_extracts(run, root).as_of()
+    history = CJ.apply_extracts(spark, f"{root}/customer_history", run.raw.customer_extract).as_of()
     write_table(run.calendar, f"{root}/dim_calendar")
     write_table(cal.date_bridge(run.raw.date_dim), f"{root}/date_bridge")
     daily = f"{root}/daily_sales_fact"

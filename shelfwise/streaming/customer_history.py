@@ -1,63 +1,34 @@
 """The customer history maintained by Structured Streaming, one extract at a time.
 
 The extract landing folder is read as a file stream. Every micro-batch holds
-one or more extracts (or parts of one); ``foreachBatch`` applies them in
-delivery order to the latest history version and writes the result as
-version ``v=<batch id>``. A replayed batch recomputes from the version before
-it and overwrites its own, so restarting from the checkpoint is exact. Parts
-of one extract may land in different batches: a history step only touches
-the keys it sees, so splitting an extract by rows gives the same history.
+one or more extracts (or parts of one); ``foreachBatch`` applies the extracts
+the history has not seen yet, in delivery order, as new history steps (only
+the open versions are rewritten; closed ones are appended once). Applied
+extracts are recorded beside the steps, so a replayed micro-batch after a
+failure skips what is already done. Parts of one extract may land in
+different batches: a step only touches the keys it sees, so the second part
+is applied as a step of its own with the same time and gives the same
+history.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwise.operators import customers as C
-from shelfwise.sources.tables import path_exists, write_table
-
-
-def _versions(spark: SparkSession, target: str) -> list[int]:
-    if not path_exists(spark, target):
-        return []
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(target)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def latest_history(spark: SparkSession, target: str, before: int | None = None,
-                   like: DataFrame | None = None) -> DataFrame | None:
-    versions = [v for v in _versions(spark, target) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{target}/v={versions[-1]}").select(*C.HISTORY_COLUMNS)
+from shelfwise.plans.customers import History, apply_extracts
 
 
 def _sink(target: str, tracked):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        history = latest_history(spark, target, before=batch_id)
-        if history is None:
-            history = C.empty_history(batch)
-        times = [r[0] for r in batch.select("_extracted_at").distinct().orderBy("_extracted_at").collect()]
-        for ts in times:
-            at = F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
-            history = C.history_step(history, C.extract_batch(batch, at), at, tracked)
-        write_table(history, f"{target}/v={batch_id}")
+        apply_extracts(batch.sparkSession, target, batch, tracked, parts=True)
     return apply
 
 
 def start(spark: SparkSession, landing: str, schema, target: str, checkpoint: str,
           tracked=C.SNAPSHOT_TRACKED, available_now: bool = True) -> StreamingQuery:
-    """Start (or resume) the history stream from ``landing`` into versioned ``target``."""
+    """Start (or resume) the history stream from ``landing`` into ``target``."""
     src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
     writer = (src.writeStream.foreachBatch(_sink(target, tracked))
               .option("checkpointLocation", checkpoint))
@@ -66,7 +37,5 @@ def start(spark: SparkSession, landing: str, schema, target: str, checkpoint: st
 
 
 def current(spark: SparkSession, target: str) -> DataFrame:
-    h = latest_history(spark, target)
-    if h is None:
-        raise FileNotFoundError(f"no history version under {target}")
-    return h
+    """The history after every extract applied so far."""
+    return History.open(spark, target, None).as_of()

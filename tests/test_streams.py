@@ -47,3 +47,18 @@ def test_customer_stream_restart_equals_replay(spark, data_root, scratch):
     got = [tuple(r) for r in customer_history.current(spark, f"{scratch}/history").collect()]
     expected = [tuple(r) for r in customers.customer_snapshot(spark, folder).collect()]
     assert not oracle.diff(got, expected)
+
+
+def test_customer_stream_with_extracts_split_over_batches(spark, data_root, scratch):
+    folder = f"{data_root}/sf0.001"
+    extracts = spark.read.parquet(f"{folder}/customer_extract.parquet")
+    times = sorted(r[0] for r in extracts.select("_extracted_at").distinct().collect())
+    for ts in times:
+        # Each extract lands as two files (disjoint customers), so it spans two micro-batches.
+        (extracts.where(F.col("_extracted_at") == F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz"))
+         .repartition(2, "c_customer_sk").write.mode("append").parquet(f"{scratch}/landing"))
+    customer_history.start(spark, f"{scratch}/landing", extracts.schema, f"{scratch}/history",
+                           f"{scratch}/ckpt").awaitTermination()
+    got = [tuple(r) for r in customer_history.current(spark, f"{scratch}/history").collect()]
+    expected = [tuple(r) for r in customers.customer_snapshot(spark, folder).collect()]
+    assert not oracle.diff(got, expected)
