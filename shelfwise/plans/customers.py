@@ -135,7 +135,8 @@ def apply_extracts(spark: SparkSession, path: str, extracts: DataFrame, tracked=
 
     With ``parts`` (extracts that may arrive split over several calls) the
     latest recorded time is applied again too, which for the same reason
-    only adds the keys of a part not seen yet.
+    only adds the keys of a part not seen yet. An extract older than the
+    last applied one is skipped: applying it would rewrite settled history.
     """
     staged = stage_customer(extracts)
     hist = History.open(spark, path, C.empty_history(staged).schema)
