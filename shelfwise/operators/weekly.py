@@ -49,37 +49,64 @@ def dated_stock(inventory: DataFrame, bridge: DataFrame) -> DataFrame:
                     F.col("inv_quantity_on_hand").alias("qty")))
 
 
-def _supply_metrics(df: DataFrame, avg_qty: F.Column) -> DataFrame:
-    q, inv = F.col("sum_weekly_quantity"), F.col("sum_weekly_inv_qty")
-    return (df.withColumn("avg_qty_per_day", avg_qty)
-              .withColumn("wks_supply", ratio6(inv, q))
-              .withColumn("low_stock_flag_for_week", supply_below(inv, q, 1)))
+def with_supply_metrics(df: DataFrame, qty: str, inv: str, avg_qty: F.Column, rule: str = "week",
+                        names: tuple[str, str, str] = ("avg_qty_per_day", "wks_supply",
+                                                       "low_stock_flag_for_week")) -> DataFrame:
+    """Add average daily quantity, weeks of supply (stock / quantity) and the low-stock flag.
+
+    ``rule="week"``: low when stock covers less than a week of the quantity
+    (unrounded; zero quantity never, negative always). ``rule="day"``: low when
+    the average daily quantity is positive and above the stock.
+    """
+    avg_name, supply_name, flag_name = names
+    out = df.withColumn(avg_name, avg_qty).withColumn(supply_name, ratio6(inv, qty))
+    if rule == "week":
+        flag = supply_below(inv, qty, 1)
+    elif rule == "day":
+        flag = (F.col(avg_name) > 0) & (F.col(avg_name) > F.col(inv))
+    else:
+        raise ValueError(f"unknown low-stock rule {rule!r}")
+    return out.withColumn(flag_name, flag)
 
 
-def weekly_fact(sales_rows: DataFrame, stock: DataFrame) -> DataFrame:
-    """ISO-week fact per warehouse and item, labelled by the Sunday closing the week.
+def weekly_sales(sales_rows: DataFrame) -> DataFrame:
+    """ISO-week sales per warehouse and item, NULL as 0, keyed by the closing Sunday (``calendar_dt``).
 
     ``sales_rows``: rows with ``warehouse_sk, item_sk, calendar_dt`` (non-NULL) and
     ``quantity, sales_amt, net_profit`` -- staged lines or daily fact rows give the
-    same sums. ``stock``: output of ``dated_stock``.
+    same sums.
     """
-    sales = (sales_rows.withColumn("calendar_dt", week_end_sunday("calendar_dt"))
-             .groupBy("warehouse_sk", "item_sk", "calendar_dt")
-             .agg(count_sum0("quantity").alias("sum_weekly_quantity"),
-                  money_sum0("sales_amt").alias("sum_weekly_sales_amt"),
-                  money_sum0("net_profit").alias("sum_weekly_net_profit")))
-    inv = (stock.withColumn("calendar_dt", week_end_sunday("cal_dt"))
-           .groupBy("warehouse_sk", "item_sk", "calendar_dt")
-           .agg(F.sum("qty").cast("bigint").alias("_inv_sum"),
-                F.avg("qty").cast("double").alias("_inv_avg")))
-    j = sales.join(inv, ["warehouse_sk", "item_sk", "calendar_dt"], "left")
+    return (sales_rows.withColumn("calendar_dt", week_end_sunday("calendar_dt"))
+            .groupBy("warehouse_sk", "item_sk", "calendar_dt")
+            .agg(count_sum0("quantity").alias("sum_weekly_quantity"),
+                 money_sum0("sales_amt").alias("sum_weekly_sales_amt"),
+                 money_sum0("net_profit").alias("sum_weekly_net_profit")))
+
+
+def weekly_stock(stock: DataFrame) -> DataFrame:
+    """Sum and mean of a week's stock counts per warehouse and item (``stock``: ``dated_stock``)."""
+    return (stock.withColumn("calendar_dt", week_end_sunday("cal_dt"))
+            .groupBy("warehouse_sk", "item_sk", "calendar_dt")
+            .agg(F.sum("qty").cast("bigint").alias("_inv_sum"),
+                 F.avg("qty").cast("double").alias("_inv_avg")))
+
+
+def weekly_fact(sales_rows: DataFrame, stock: DataFrame) -> DataFrame:
+    """ISO-week fact per warehouse and item, labelled by the Sunday closing the week.
+
+    Weekly sales left-joined to weekly stock on (warehouse, item, week); both
+    sides arrive aggregated and hash-partitioned on those keys.
+    """
+    j = weekly_sales(sales_rows).join(weekly_stock(stock), ["warehouse_sk", "item_sk", "calendar_dt"],
+                                      "left")
     d = F.col("calendar_dt")
     out = (j.withColumn("sum_weekly_inv_qty", F.coalesce("_inv_sum", F.lit(0)).cast("bigint"))
             .withColumn("avg_daily_inv_qty", F.coalesce("_inv_avg", F.lit(0.0)).cast("double"))
             .withColumn("date_sk", yyyymmdd(d))
             .withColumn("year_number", iso_year(d))
             .withColumn("week_of_year", iso_week(d)))
-    out = _supply_metrics(out, ratio6("sum_weekly_quantity", F.lit(7)))
+    out = with_supply_metrics(out, "sum_weekly_quantity", "sum_weekly_inv_qty",
+                              ratio6("sum_weekly_quantity", F.lit(7)))
     return out.select(*WEEKLY_COLUMNS)
 
 
@@ -111,7 +138,8 @@ def weekly_fact_as_written(daily: DataFrame, stock: DataFrame, anchors: DataFram
             .withColumn("sum_weekly_inv_qty", F.coalesce("_inv_sum", F.lit(0)).cast("bigint"))
             .withColumn("avg_daily_inv_qty", F.coalesce("_inv_avg", F.lit(0.0)).cast("double")))
     # (mean daily quantity over the selling days) / 7 == total / (7 * days)
-    out = _supply_metrics(out, ratio6("sum_weekly_quantity", F.col("_days") * 7))
+    out = with_supply_metrics(out, "sum_weekly_quantity", "sum_weekly_inv_qty",
+                              ratio6("sum_weekly_quantity", F.col("_days") * 7))
     return out.select(*WEEKLY_COLUMNS)
 
 
@@ -168,12 +196,9 @@ def weekly_fact_by_key(weekly_sales: DataFrame, sundays: DataFrame, stock_weeks:
     else:
         j = j.withColumn("inv_qty_wk", inv_sum.cast("bigint"))
     j = j.where(F.col("sum_qty_wk") > 0)
-    avg = ratio6("sum_qty_wk", F.lit(7))
     out = (j.withColumn("sum_amt_wk", F.col("_amt").cast("double"))
-            .withColumn("sum_profit_wk", F.col("_profit").cast("double"))
-            .withColumn("avg_qty_dy", avg)
-            .withColumn("wks_sply", ratio6("inv_qty_wk", "sum_qty_wk"))
-            .withColumn("low_stock_flg_wk",
-                        (F.col("avg_qty_dy") > 0) & (F.col("avg_qty_dy") > F.col("inv_qty_wk"))))
+            .withColumn("sum_profit_wk", F.col("_profit").cast("double")))
+    out = with_supply_metrics(out, "sum_qty_wk", "inv_qty_wk", ratio6("sum_qty_wk", F.lit(7)), rule="day",
+                              names=("avg_qty_dy", "wks_sply", "low_stock_flg_wk"))
     cols = list(WEEKLY_BY_KEY_COLUMNS) + (["first_sold_date_sk"] if keep_first_key else [])
     return out.select(*cols)
