@@ -76,3 +76,19 @@ def source_week_sundays(date_dim: DataFrame) -> DataFrame:
     return (date_dim.where(F.col("day_of_wk_num") == 0)
             .groupBy("yr_num", "wk_num")
             .agg(F.min("d_date_sk").alias("sold_wk_sk"), F.count("*").alias("sunday_keys")))
+
+
+def week_anchors(dates: DataFrame, convention: str = "closing") -> DataFrame:
+    """Each week's Sunday under one of the two week conventions.
+
+    ``"opening"``: the source's Sunday-start weeks; ``dates`` is the source date
+    dimension and each (yr_num, wk_num) gets its smallest Sunday key
+    (``source_week_sundays``). ``"closing"``: ISO weeks labelled by calendar
+    year; ``dates`` is the generated calendar and each (year, ISO week) gets
+    its earliest Sunday (``first_sundays_by_year_week``).
+    """
+    if convention == "opening":
+        return source_week_sundays(dates)
+    if convention == "closing":
+        return first_sundays_by_year_week(dates)
+    raise ValueError(f"unknown week convention {convention!r}")

@@ -298,3 +298,15 @@ def change_counts(extracts: DataFrame, tracked: Sequence[str] = SNAPSHOT_TRACKED
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
           for c in ("customers", "new_customers", "gone_customers", "changed_customers",
                     "unchanged_customers")])
+
+
+def scd2_all_columns(history: DataFrame, batch: DataFrame, valid_from: Column,
+                     as_written: bool = False) -> DataFrame:
+    """One extract applied to a history versioned on every column.
+
+    By default null-safe and limited to open versions; ``as_written`` runs the
+    legacy insert-then-close procedure instead.
+    """
+    if as_written:
+        return history_step_as_written(history, batch, valid_from)
+    return history_step(history, batch, valid_from, ALL_TRACKED)

@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from rawbuild import customer, date_dim_rows, jd, sale, write_raw
+from rawbuild import customer, date_dim_rows, jd, sale, source_week, write_raw
 from shelfwise.operators import calendar as cal
 from shelfwise.operators.customers import surrogate_key
 from shelfwise.plans import customers, facts, stock
@@ -218,3 +218,16 @@ def test_case17_days_in_february(spark):
         & F.col("year_number").isin(1900, 2000, 2023, 2024))
     assert {r["year_number"]: r["days_in_month"] for r in c.collect()} == {1900: 28, 2000: 29, 2023: 28, 2024: 29}
     assert cal.calendar(spark).count() == 14975
+
+
+def test_week_anchor_conventions(spark):
+    dd = spark.createDataFrame(date_dim_rows(D(2024, 3, 1), D(2024, 3, 16), second_keys=(D(2024, 3, 3),)),
+                               "d_date_sk bigint, cal_dt date, yr_num int, wk_num int, day_of_wk_num int")
+    opening = {(r["yr_num"], r["wk_num"]): (r["sold_wk_sk"], r["sunday_keys"])
+               for r in cal.week_anchors(dd, "opening").collect()}
+    assert opening[source_week(D(2024, 3, 3))[:2]] == (jd(D(2024, 3, 3)), 2)
+    closing = {(r["year_number"], r["week_of_year"]): r["anchor_dt"]
+               for r in cal.week_anchors(cal.calendar(spark, "2021-01-01", "2022-12-31"), "closing").collect()}
+    assert closing[(2022, 52)] == D(2022, 1, 2) and (2021, 52) not in closing
+    with pytest.raises(ValueError):
+        cal.week_anchors(dd, "middle")
