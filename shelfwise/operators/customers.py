@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.joins import small_side
 from shelfwise.sources.raw import CUSTOMER_COLUMNS
 
 KEY = "c_customer_sk"
@@ -273,8 +274,7 @@ def change_counts(extracts: DataFrame, tracked: Sequence[str] = SNAPSHOT_TRACKED
     equi-join on (key, extract number).
     """
     times = extracts.select(F.col("_extracted_at").alias("extracted_at")).distinct()
-    numbered = times.withColumn("n", F.row_number().over(Window.orderBy("extracted_at")))
-    numbered = F.broadcast(numbered)
+    numbered = small_side(times.withColumn("n", F.row_number().over(Window.orderBy("extracted_at"))))
     rows = (extracts.select(KEY, *tracked, F.col("_extracted_at").alias("extracted_at"))
             .dropDuplicates([KEY, "extracted_at"])
             .join(numbered, "extracted_at"))
