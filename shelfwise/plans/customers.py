@@ -24,7 +24,7 @@ from shelfwise.operators import sales as S
 from shelfwise.operators.joins import small_side
 from shelfwise.operators.staging import stage_customer
 from shelfwise.plans.context import Run, read_back
-from shelfwise.sources.tables import path_exists, upsert, write_table
+from shelfwise.sources.tables import high_water_mark, path_exists, since, upsert, write_table
 
 # Household and income-band lookups are fixed-size (7,200 and 20 rows).
 LOOKUP_MAX_ROWS = 100_000
@@ -231,8 +231,8 @@ def load_customer_mart(spark: SparkSession, target: str, new_rows: DataFrame) ->
 
     An empty mart counts as absent and takes every row.
     """
-    mark = spark.read.parquet(target).agg(F.max("start_date")).first()[0]
-    batch = new_rows if mark is None else new_rows.where(F.col("start_date") > _ts_literal(mark))
+    mark = high_water_mark(spark, target, "start_date")
+    batch = since(new_rows, "start_date", None if mark is None else _ts_literal(mark), inclusive=False)
     upsert(spark, target, batch, "customer_natural_key")
 
 

@@ -191,7 +191,8 @@ def since(df: DataFrame, col: str, mark, inclusive: bool = True) -> DataFrame:
     """Rows from the mark onward (``>=``, or ``>`` when not inclusive); no mark keeps all."""
     if mark is None:
         return df
-    return df.where(F.col(col) >= F.lit(mark) if inclusive else F.col(col) > F.lit(mark))
+    m = mark if isinstance(mark, Column) else F.lit(mark)
+    return df.where(F.col(col) >= m if inclusive else F.col(col) > m)
 
 
 def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str) -> None:
