@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.operators.joins import small_side
+from shelfwise.operators.joins import left_lookup, small_side
 from shelfwise.sources.raw import CUSTOMER_COLUMNS
 
 KEY = "c_customer_sk"
@@ -204,10 +204,9 @@ def customer_wide(history: DataFrame, address: DataFrame, demo: DataFrame, house
     """
     hh = household.join(income.select("ib_income_band_sk", "ib_lower_bound", "ib_upper_bound"),
                         household["hd_income_band_sk"] == income["ib_income_band_sk"], "left")
-    j = (history
-         .join(address, history["c_current_addr_sk"] == address["ca_address_sk"], "left")
-         .join(demo, history["c_current_cdemo_sk"] == demo["cd_demo_sk"], "left")
-         .join(hh, history["c_current_hdemo_sk"] == hh["hd_demo_sk"], "left"))
+    j = left_lookup(history, address, "c_current_addr_sk", "ca_address_sk")
+    j = left_lookup(j, demo, "c_current_cdemo_sk", "cd_demo_sk")
+    j = j.join(hh, j["c_current_hdemo_sk"] == hh["hd_demo_sk"], "left")
     return j.select(*WIDE_COLUMNS)
 
 
@@ -221,8 +220,8 @@ def customer_profile(history: DataFrame, address: DataFrame, demo: DataFrame, ho
     v = latest_versions(history)
     hh = household.join(income.select("ib_income_band_sk", "ib_upper_bound"),
                         household["hd_income_band_sk"] == income["ib_income_band_sk"], "left")
-    j = (v.join(address, v["c_current_addr_sk"] == address["ca_address_sk"], "left")
-          .join(demo, v["c_current_cdemo_sk"] == demo["cd_demo_sk"], "left"))
+    j = left_lookup(v, address, "c_current_addr_sk", "ca_address_sk")
+    j = left_lookup(j, demo, "c_current_cdemo_sk", "cd_demo_sk")
     hh_key = j["cd_demo_sk"] if as_written else j["c_current_hdemo_sk"]
     j = j.join(hh, hh_key == hh["hd_demo_sk"], "left")
     return j.select(

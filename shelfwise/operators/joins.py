@@ -20,3 +20,16 @@ def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Broadcast ``df`` if it has at most ``max_rows`` rows, else return it unchanged."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def left_lookup(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Left join ``df`` to ``lookup`` on ``left_key == right_key``, keeping NULL keys out of the shuffle.
+
+    A NULL key never matches, yet a sort-merge join would still hash every
+    such row to one partition; when many rows lack the key that partition
+    holds them all. Those rows skip the join and get NULL lookup columns.
+    """
+    missing = df.where(F.col(left_key).isNull())
+    present = df.where(F.col(left_key).isNotNull())
+    joined = present.join(lookup, present[left_key] == lookup[right_key], "left")
+    return joined.unionByName(missing, allowMissingColumns=True)

@@ -37,3 +37,12 @@ def test_top_k_uses_group_limit(spark, data_root):
     from shelfwise.operators import reports
     plan = _plan(reports.weekly_performers(stock.item_weeks(run), "sum_amt_wk"))
     assert "WindowGroupLimit" in plan
+
+
+def test_left_lookup_routes_null_keys_around_the_join(spark):
+    from shelfwise.operators.joins import left_lookup
+    df = spark.createDataFrame([(1, 10), (2, None), (3, None), (4, 99)], "id bigint, k bigint")
+    lk = spark.createDataFrame([(10, "ten"), (11, "eleven")], "lk bigint, name string")
+    out = left_lookup(df, lk, "k", "lk")
+    assert sorted((r["id"], r["name"]) for r in out.collect()) == [(1, "ten"), (2, None), (3, None), (4, None)]
+    assert set(out.columns) == {"id", "k", "lk", "name"}
