@@ -46,3 +46,13 @@ def test_left_lookup_routes_null_keys_around_the_join(spark):
     out = left_lookup(df, lk, "k", "lk")
     assert sorted((r["id"], r["name"]) for r in out.collect()) == [(1, "ten"), (2, None), (3, None), (4, None)]
     assert set(out.columns) == {"id", "k", "lk", "name"}
+
+
+def test_command_line_finds_jobs():
+    import pytest
+
+    from shelfwise.__main__ import find_job
+    assert find_job("low_stock_alerts") is stock.low_stock_alerts
+    assert find_job("weekly_sales_inventory_fact") is facts.weekly_sales_inventory_fact
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
