@@ -166,3 +166,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return out.select(F.col("doc_id").alias(doc_id), "n_shingles", component.alias("component_id"),
                       F.coalesce(F.col("doc_id") == component, component.isNull()).alias("kept"))
+
+
+def without_near_duplicates(docs: DataFrame, text: str = "text", **options: int) -> DataFrame:
+    """The documents with one of each group of near duplicates, all columns kept.
+
+    Takes the options of ``near_duplicates``. Rows count singly, whatever their ids: of repeated rows one stays, and texts
+    without words all do.
+    """
+    numbered = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered")
+    surplus = near_duplicates(numbered, "__row", text, **options).where(~F.col("kept")).select("__row")
+    return numbered.join(surplus, "__row", "left_anti").drop("__row")

@@ -125,16 +125,20 @@ class ToxicityModel:
         return np.where(counts > 0, sigmoid(facts @ self.layer), 0.0)
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "toxic", max_rows: int = 6000,
-                 max_chars: int = 20_000) -> ToxicityModel:
-    """Train on at most ``max_rows`` labelled texts, drawn evenly by a hash of the text from those of up to ``max_chars``.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", label: str = "toxic",
+                 max_rows: int = 6000, max_chars: int = 20_000) -> ToxicityModel:
+    """Train on about ``max_rows`` labelled documents, drawn evenly by a hash of the id, of up to ``max_chars`` each.
 
-    The bounds keep what reaches the driver under 120 million characters. NULL labels and texts are left out. With
-    only one class (or no rows) every score is 0.
+    ``labels`` has a document's id and 0 or 1. The bounds keep what reaches the driver under 120 million
+    characters, and the drawn labels are few enough to broadcast. NULL labels, ids and texts are left out. With only one class
+    (or no rows) every score is 0.
     """
-    rows = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{label}`").cast("int").alias("label")).where(
-        F.col("label").isin(0, 1) & (F.length("text") <= max_chars))
-    drawn = rows.orderBy(F.xxhash64("text"), "label").limit(max_rows).toPandas()
+    known = labels.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{label}`").cast("int").alias("label")).where(
+        F.col("label").isin(0, 1) & F.col("id").isNotNull())
+    rate = min(1.0, max_rows / max(1, known.count()))
+    known = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) / 1_000_003 < rate)
+    rows = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text")).where(F.length("text") <= max_chars)
+    drawn = rows.join(F.broadcast(known), "id").select("text", "label").toPandas()
     labels = drawn["label"].to_numpy(np.int64)
     if len(set(labels.tolist())) < 2:
         none = Evidence(np.zeros(_BUCKETS, np.float32), np.zeros(_BUCKETS, np.float32), 0.5)
