@@ -29,7 +29,7 @@ class _Table:
     @classmethod
     def count(cls, hashes: np.ndarray, languages: np.ndarray, n: int, least: int) -> _Table:
         keys, at = np.unique(hashes, return_inverse=True)
-        counts = np.bincount(at * n + languages, minlength=len(keys) * n).reshape(-1, n)
+        counts = np.bincount(at * n + languages, minlength=len(keys) * n).reshape(len(keys), n)
         logs = np.log((counts + 0.1) / (counts.sum(0) + 0.1 * (len(keys) + 1)))
         often = counts.sum(1) >= least
         return cls(keys[often], logs[often].astype(np.float32))
@@ -102,9 +102,9 @@ class LanguageModel:
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """Language and confidence. The votes count as of independent words only in part: their sum is
         divided by the root of their number."""
-        total, counts = self.votes(texts)
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        total, counts = self.votes(texts)
         scaled = total / np.sqrt(np.maximum(counts, 1))[:, None]
         share = np.exp(scaled - scaled.max(1, keepdims=True))
         best = share.argmax(1)
