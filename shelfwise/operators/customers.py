@@ -199,13 +199,13 @@ def customer_wide(history: DataFrame, address: DataFrame, demo: DataFrame, house
                   income: DataFrame) -> DataFrame:
     """Every history version joined to today's four lookups (45 columns).
 
-    ``household`` and ``income`` are fixed-size and should come in as bounded
-    broadcast sides; address and demographics grow and are left to Spark.
+    ``household`` and ``income`` are of fixed size: joined with each other, they are broadcast after a
+    count. Address and demographics grow and are left to Spark.
     """
-    hh = household.join(income.select("ib_income_band_sk", "ib_lower_bound", "ib_upper_bound"),
-                        household["hd_income_band_sk"] == income["ib_income_band_sk"], "left")
-    j = left_lookup(history, address, "c_current_addr_sk", "ca_address_sk")
-    j = left_lookup(j, demo, "c_current_cdemo_sk", "cd_demo_sk")
+    hh = small_side(household.join(income.select("ib_income_band_sk", "ib_lower_bound", "ib_upper_bound"),
+                                   household["hd_income_band_sk"] == income["ib_income_band_sk"], "left"))
+    j = left_lookup(history, address, "c_current_addr_sk", "ca_address_sk", KEY)
+    j = left_lookup(j, demo, "c_current_cdemo_sk", "cd_demo_sk", KEY)
     j = j.join(hh, j["c_current_hdemo_sk"] == hh["hd_demo_sk"], "left")
     return j.select(*WIDE_COLUMNS)
 
@@ -218,10 +218,10 @@ def customer_profile(history: DataFrame, address: DataFrame, demo: DataFrame, ho
     matched demographics row, as the legacy model did.
     """
     v = latest_versions(history)
-    hh = household.join(income.select("ib_income_band_sk", "ib_upper_bound"),
-                        household["hd_income_band_sk"] == income["ib_income_band_sk"], "left")
-    j = left_lookup(v, address, "c_current_addr_sk", "ca_address_sk")
-    j = left_lookup(j, demo, "c_current_cdemo_sk", "cd_demo_sk")
+    hh = small_side(household.join(income.select("ib_income_band_sk", "ib_upper_bound"),
+                                   household["hd_income_band_sk"] == income["ib_income_band_sk"], "left"))
+    j = left_lookup(v, address, "c_current_addr_sk", "ca_address_sk", KEY)
+    j = left_lookup(j, demo, "c_current_cdemo_sk", "cd_demo_sk", KEY)
     hh_key = j["cd_demo_sk"] if as_written else j["c_current_hdemo_sk"]
     j = j.join(hh, hh_key == hh["hd_demo_sk"], "left")
     return j.select(

@@ -22,14 +22,11 @@ def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
-def left_lookup(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str) -> DataFrame:
-    """Left join ``df`` to ``lookup`` on ``left_key == right_key``, keeping NULL keys out of the shuffle.
+def left_lookup(df: DataFrame, lookup: DataFrame, left_key: str, right_key: str, spread: str) -> DataFrame:
+    """Left join ``df`` to ``lookup`` on ``left_key == right_key``, with NULL keys spread by column ``spread``.
 
-    A NULL key never matches, yet a sort-merge join would still hash every
-    such row to one partition; when many rows lack the key that partition
-    holds them all. Those rows skip the join and get NULL lookup columns.
+    A NULL key never matches, yet a sort-merge join would send every such row to one partition. Each
+    gets a text of its own as key instead, which no lookup key equals.
     """
-    missing = df.where(F.col(left_key).isNull())
-    present = df.where(F.col(left_key).isNotNull())
-    joined = present.join(lookup, present[left_key] == lookup[right_key], "left")
-    return joined.unionByName(missing, allowMissingColumns=True)
+    own = F.coalesce(df[left_key].cast("string"), F.concat(F.lit("none-"), df[spread].cast("string")))
+    return df.join(lookup, own == lookup[right_key].cast("string"), "left")

@@ -105,7 +105,7 @@ def warehouse_cover(dated_lines: DataFrame, closing_warehouses: DataFrame) -> Da
     """Days of cover per warehouse and ISO week: closing stock over the average daily quantity sold.
 
     One row per warehouse-week with sales or stock counts; a missing side is
-    0, and cover is NULL when nothing net was sold.
+    0, and cover is NULL when nothing net was sold or more came back than was sold.
     """
     sold = (dated_lines.withColumn("week_end_dt", week_end_sunday("calendar_dt"))
             .groupBy("warehouse_sk", "week_end_dt")
@@ -115,4 +115,4 @@ def warehouse_cover(dated_lines: DataFrame, closing_warehouses: DataFrame) -> Da
     closing = F.coalesce(F.col("_closing"), F.lit(0)).cast("bigint")
     qty = F.coalesce(F.col("_sold"), F.lit(0)).cast("bigint")
     return j.select("warehouse_sk", "week_end_dt", closing.alias("closing_qty"), qty.alias("sum_qty_wk"),
-                    ratio6(closing * 7, qty).alias("days_of_cover"))
+                    F.when(qty > 0, ratio6(closing * 7, qty)).alias("days_of_cover"))

@@ -21,14 +21,10 @@ from shelfwise.functions.calendar import week_end_sunday
 from shelfwise.functions.numeric import money_sum
 from shelfwise.operators import customers as C
 from shelfwise.operators import sales as S
-from shelfwise.operators.joins import small_side
 from shelfwise.operators.staging import stage_customer
 from shelfwise.plans.context import Run, read_back
 from shelfwise.sources.tables import high_water_mark, path_exists, since, upsert, write_table
 
-# Household and income-band lookups are fixed-size (7,200 and 20 rows).
-LOOKUP_MAX_ROWS = 100_000
-
 Step = Callable[[DataFrame, DataFrame, Column], DataFrame]
 
 
@@ -45,8 +41,7 @@ def extract_times(extracts: DataFrame) -> list:
     return [r[0] for r in extracts.select("_extracted_at").distinct().orderBy("_extracted_at").collect()]
 
 
-def replay(run: Run, table: str, step: Step, by_day: bool = False,
-           limit: int | None = None) -> list[str]:
+def replay(run: Run, table: str, step: Step, by_day: bool = False) -> list[str]:
     """Apply extracts in order with a whole-history ``step``, writing the history after each.
 
     Returns the version paths (``v0001``, ...). Used where a step may rewrite
@@ -55,8 +50,6 @@ def replay(run: Run, table: str, step: Step, by_day: bool = False,
     spark = run.spark
     extracts = stage_customer(run.raw.customer_extract)
     times = extract_times(extracts)
-    if limit is not None:
-        times = times[:limit]
     history = C.empty_history(extracts)
     schema = history.schema
     paths = []
@@ -78,6 +71,14 @@ def read_history(spark: SparkSession, paths: list[str], extracts_schema_source:
     return read_back(spark, paths[-1], schema, C.HISTORY_COLUMNS)
 
 
+class LateExtractError(RuntimeError):
+    """An extract, or a part of one, came after a later extract had been applied."""
+
+
+#: What is recorded of each applied extract.
+APPLIED = "step int, extracted_at timestamp_ntz, batch string"
+
+
 class History:
     """A history kept as steps: ``step=i/state=open`` holds the versions open after
     extract i, ``step=i/state=closed`` the versions extract i closed. The history
@@ -125,7 +126,7 @@ class History:
 
 
 def apply_extracts(spark: SparkSession, path: str, extracts: DataFrame, tracked=C.SNAPSHOT_TRACKED,
-                   by_day: bool = False, parts: bool = False) -> History:
+                   by_day: bool = False, batch: str | None = None) -> History:
     """Apply the extracts in ``extracts`` that the history at ``path`` has not seen yet.
 
     Each extract becomes one step, and its time is recorded in ``_applied``
@@ -133,22 +134,31 @@ def apply_extracts(spark: SparkSession, path: str, extracts: DataFrame, tracked=
     finished extracts; re-applying the one whose record was lost changes
     nothing, because the open versions already hold its values.
 
-    With ``parts`` (extracts that may arrive split over several calls) the
-    latest recorded time is applied again too, which for the same reason
-    only adds the keys of a part not seen yet. An extract older than the
-    last applied one is skipped: applying it would rewrite settled history.
+    ``batch`` names a call whose extracts may be parts of ones applied before
+    (a stream's micro-batch). It skips only what the same batch has applied,
+    and another part of the latest extract adds the keys not seen yet.
+
+    An extract older than the last applied one that isn't recorded itself
+    raises ``LateExtractError``: applying it would rewrite settled history,
+    and skipping it would lose its customers unseen.
     """
     staged = stage_customer(extracts)
     hist = History.open(spark, path, C.empty_history(staged).schema)
     applied = f"{path}/_applied"
-    done = (spark.read.parquet(applied).where(F.col("step") <= hist.steps)
-            .agg(F.max("extracted_at")).first()[0] if path_exists(spark, applied) else None)
-    for ts in [t for t in extract_times(staged) if done is None or t > done or (parts and t == done)]:
+    seen = ({(r["extracted_at"], r["batch"]) for r in spark.read.schema(APPLIED).parquet(applied)
+             .where(F.col("step") <= hist.steps).collect()} if path_exists(spark, applied) else set())
+    latest = max((t for t, _ in seen), default=None)
+    for ts in extract_times(staged):
+        if (ts, batch) in seen or (batch is None and any(t == ts for t, _ in seen)):
+            continue
+        if latest is not None and ts < latest:
+            raise LateExtractError(f"customer extract of {ts} arrived after that of {latest} was applied")
         at = _ts_literal(ts)
         valid_from = _day_literal(ts) if by_day else at
         open_now = hist.open_versions() if hist.steps else C.empty_history(staged)
         hist.append_step(C.open_version_step(open_now, C.extract_batch(staged, at), valid_from, tracked))
-        (spark.range(1).select(F.lit(hist.steps).alias("step"), at.alias("extracted_at"))
+        (spark.range(1).select(F.lit(hist.steps).alias("step"), at.alias("extracted_at"),
+                               F.lit(batch).cast("string").alias("batch"))
          .write.mode("append").parquet(applied))
     return hist
 
@@ -175,8 +185,7 @@ def snapshot_history(run: Run, step: int | None = None) -> DataFrame:
 def lookups(run: Run) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     raw = run.raw
     return (raw.customer_address, raw.customer_demographics,
-            small_side(raw.household_demographics, LOOKUP_MAX_ROWS),
-            small_side(raw.income_band, LOOKUP_MAX_ROWS))
+            raw.household_demographics, raw.income_band)
 
 
 # ---------------------------------------------------------------- jobs
@@ -273,9 +282,11 @@ def weekly_sales_by_state_at_sale(spark: SparkSession, raw_dir: str) -> DataFram
             & (hist["start_date"] <= day_start)
             & (hist["end_date"].isNull() | (day_start < hist["end_date"])))
     j = per_day.join(hist, cond, "left")
+    # customers without a version at the time have no address key: one row a week of them meets the addresses
+    by_address = (j.withColumn("week_end_dt", week_end_sunday("calendar_dt")).groupBy("week_end_dt", "c_current_addr_sk")
+                  .agg(F.sum("lines").alias("lines"), F.sum("sales_amt").alias("sales_amt")))
     addr = run.raw.customer_address.select(F.col("ca_address_sk"), F.col("ca_state").alias("state"))
-    j = j.join(addr, j["c_current_addr_sk"] == addr["ca_address_sk"], "left")
-    return (j.withColumn("week_end_dt", week_end_sunday("calendar_dt"))
+    return (by_address.join(addr, by_address["c_current_addr_sk"] == addr["ca_address_sk"], "left")
             .groupBy("week_end_dt", "state")
             .agg(F.sum("lines").cast("bigint").alias("lines"),
                  F.sum("sales_amt").cast("decimal(38,2)").alias("sales_amt")))

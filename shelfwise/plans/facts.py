@@ -29,21 +29,15 @@ EMPTY_MARK_DATE = _dt.date(1900, 1, 1)
 
 # ---------------------------------------------------------------- building blocks
 
-# Largest list of source date keys turned into a scan filter for an incremental batch.
-MAX_KEY_FILTER = 20_000
-
-
-def recent_lines(lines: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Restrict lines to the date keys of ``bridge`` (already cut to recent dates) at the scan.
+def recent_lines(lines: DataFrame, bridge: DataFrame, key: str = "sold_date_sk") -> DataFrame:
+    """Restrict sales lines or stock counts to the date keys of ``bridge`` (already cut to recent dates) at the scan.
 
     Keys do not rise with the date (second keys are far larger), so the key
     list comes from the date dimension, not from a range guess. Parquet gets
-    the list as a filter and skips row groups holding only older keys.
+    the list as a filter and skips row groups holding only older keys. The
+    date dimension has a fixed size, and so has the list.
     """
-    keys = [r[0] for r in bridge.select("d_date_sk").limit(MAX_KEY_FILTER + 1).collect()]
-    if len(keys) > MAX_KEY_FILTER:
-        return lines
-    return lines.where(F.col("sold_date_sk").isin(keys))
+    return lines.where(F.col(key).isin([r[0] for r in bridge.select("d_date_sk").collect()]))
 
 
 def daily_fact_rows(run: Run, delivered_before: str | None = None,
@@ -67,12 +61,12 @@ def weekly_fact_rows(run: Run, delivered_before: str | None = None,
     days before the mark.
     """
     bridge = run.date_dim
-    lines = run.lines(delivered_before=delivered_before)
+    lines, stock = run.lines(delivered_before=delivered_before), run.stock()
     if from_week_end is not None:
         bridge = bridge.where(F.col("cal_dt") >= F.lit(from_week_end - _dt.timedelta(days=6)))
-        lines = recent_lines(lines, bridge)
+        lines, stock = recent_lines(lines, bridge), recent_lines(stock, bridge, "inv_date_sk")
     lines = S.conform_dates(lines, bridge, how="inner")
-    stock = W.dated_stock(run.stock(), bridge)
+    stock = W.dated_stock(stock, bridge)
     fact = W.weekly_fact(lines, stock)
     if from_week_end is not None:
         fact = fact.where(F.col("calendar_dt") >= F.lit(from_week_end))
@@ -264,5 +258,6 @@ def weekly_sales_mart(spark: SparkSession, raw_dir: str, as_of: _dt.date | None
     prior = with_month(weekly_fact_rows(run, PRIOR_LOAD_CUTOFF)
                        .withColumn("update_time", run.run_date()), "calendar_dt")
     write_table(prior, target, ["month"])
-    publish_weekly(spark, target, weekly_fact_rows(run), run.run_date())
+    mark = high_water_mark(spark, target, "calendar_dt", EMPTY_MARK_DATE)
+    publish_weekly(spark, target, weekly_fact_rows(run, from_week_end=mark), run.run_date())
     return read_back(spark, target, prior.schema, MART_COLUMNS)

@@ -54,13 +54,19 @@ def _day(c):
     return F.date_format(c, "yyyy-MM-dd")
 
 
+def latest_extract(extracts: DataFrame) -> DataFrame:
+    """Rows of the newest customer extract; none if there is no extract."""
+    latest = extracts.agg(F.max("_extracted_at")).first()[0]
+    if latest is None:
+        return extracts.limit(0)
+    return extracts.where(F.col("_extracted_at") == F.lit(latest.isoformat(sep=" ")).cast("timestamp_ntz"))
+
+
 def unique_failures(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Values repeated in columns declared unique (customers within the latest extract)."""
     run = Run(spark, raw_dir, "unique_failures")
     raw = run.raw
-    ex = raw.customer_extract
-    latest = ex.agg(F.max("_extracted_at")).first()[0]
-    latest_ex = ex.where(F.col("_extracted_at") == F.lit(latest.isoformat(sep=" ")).cast("timestamp_ntz"))
+    latest_ex = latest_extract(raw.customer_extract)
     return union_all([
         _unique_rows("date_dim", raw.date_dim, "d_date_sk", _text),
         _unique_rows("date_dim", raw.date_dim, "cal_dt", _day),

@@ -18,6 +18,7 @@ from shelfwise.operators import customers as C
 from shelfwise.plans import customers as CJ
 from shelfwise.plans import facts as FJ
 from shelfwise.plans.context import Run, with_month
+from shelfwise.plans.quality import latest_extract
 from shelfwise.sources.tables import path_exists, write_table
 
 
@@ -59,32 +60,31 @@ def declared_checks() -> list[Q.Check]:
         Q.Check(nn, "fact_weekly_sales", ("year_number",)),
         Q.Check(nn, "fact_weekly_sales", ("week_of_year",)),
         # script-style checks
+        Q.Check(nn, "dim_customer_wide", ("c_customer_sk",)),
         Q.Check(key, "weekly_fact_by_key", ("warehouse_sk", "item_sk", "sold_wk_sk")),
         Q.Check(rel, "weekly_fact_by_key", ("item_sk",), "item_dim", "i_item_sk", ignore_nulls=False),
         Q.Check(rel, "customer_latest", ("c_current_cdemo_sk",), "customer_demographics", "cd_demo_sk"),
     ]
 
 
-def _latest_extract(extracts: DataFrame) -> DataFrame:
-    latest = extracts.agg(F.max("_extracted_at")).first()[0]
-    if latest is None:
-        return extracts.limit(0)
-    at = F.lit(latest.isoformat(sep=" ")).cast("timestamp_ntz")
-    return extracts.where(F.col("_extracted_at") == at)
-
-
 def _tables(spark: SparkSession, run: Run, root: str, history: DataFrame) -> dict[str, DataFrame]:
     raw = run.raw
     t = {name: raw.table(name) for name in ("catalog_sales", "web_sales", "inventory", "date_dim",
                                              "item_dim", "customer_demographics")}
-    t["customer_latest"] = _latest_extract(raw.customer_extract)
+    t["customer_latest"] = latest_extract(raw.customer_extract)
     t["customer_history"] = history
     for name in ("date_bridge", "dim_calendar", "daily_sales_fact",
-                 "weekly_sales_inventory_fact", "fact_weekly_sales", "dim_customer", "weekly_fact_by_key"):
+                 "weekly_sales_inventory_fact", "fact_weekly_sales", "dim_customer", "dim_customer_wide",
+                 "weekly_fact_by_key"):
         t[name] = spark.read.parquet(f"{root}/{name}")
     return t
 
 
+def _is_table(spark: SparkSession, path: str) -> bool:
+    """Whether a table was written completely; a failed first write leaves a folder without this mark."""
+    return path_exists(spark, f"{path}/_SUCCESS")
+
+
 def refresh(spark: SparkSession, raw_dir: str, root: str, as_of=None) -> DataFrame:
     """Run the whole refresh into the warehouse folder ``root``; returns the check results.
 
@@ -95,25 +95,29 @@ def refresh(spark: SparkSession, raw_dir: str, root: str, as_of=None) -> DataFra
     write_table(run.calendar, f"{root}/dim_calendar")
     write_table(cal.date_bridge(run.raw.date_dim), f"{root}/date_bridge")
     daily = f"{root}/daily_sales_fact"
-    if path_exists(spark, daily):
+    if _is_table(spark, daily):
         FJ.load_daily(run, daily)
     else:
         write_table(with_month(FJ.daily_fact_rows(run).withColumn("update_time", run.run_date()),
                                "calendar_dt"), daily, ["month"])
     weekly = f"{root}/weekly_sales_inventory_fact"
     mart = f"{root}/fact_weekly_sales"
-    if path_exists(spark, weekly):
+    if _is_table(spark, weekly):
         FJ.load_weekly(run, weekly)
-        FJ.publish_weekly(spark, mart, spark.read.parquet(weekly).drop("month"), run.run_date())
     else:
         write_table(with_month(FJ.weekly_fact_rows(run), "calendar_dt"), weekly, ["month"])
+    if _is_table(spark, mart):
+        FJ.publish_weekly(spark, mart, spark.read.parquet(weekly).drop("month"), run.run_date())
+    else:
         write_table(spark.read.parquet(weekly).withColumn("update_time", run.run_date()), mart, ["month"])
     write_table(FJ.weekly_by_key_rows(run), f"{root}/weekly_fact_by_key", ["sold_yr_num"])
+    every_column = CJ.apply_extracts(spark, f"{root}/customer_history_all_columns", run.raw.customer_extract, C.ALL_TRACKED, by_day=True)
+    write_table(C.customer_wide(every_column.as_of(), *CJ.lookups(run)), f"{root}/dim_customer_wide")
     profile = C.customer_profile(history, *CJ.lookups(run))
     write_table(profile, f"{root}/customer_profile")
     customer_mart = f"{root}/dim_customer"
     new_rows = C.customer_mart(spark.read.parquet(f"{root}/customer_profile"))
-    if path_exists(spark, customer_mart):
+    if _is_table(spark, customer_mart):
         CJ.load_customer_mart(spark, customer_mart, new_rows)
     else:
         write_table(new_rows, customer_mart)

@@ -3,10 +3,12 @@
 Parquet has no MERGE, UPDATE or DELETE, and overwriting a path from a plan
 that reads the same path destroys the data. Every change here therefore
 computes the new contents first, writes them to a staging folder next to the
-target (which also cuts the lineage), and only then overwrites the target
-from the staging copy. A failed computation leaves the target untouched.
-Partitioned targets have only the partitions that change rewritten, through
-dynamic partition overwrite.
+target (which also cuts the lineage), and only then moves that copy into the
+target's place. A failure at any point leaves the old rows there. The replaced copy
+stays beside the table as ``<table>.before-<id>``, so that readers can
+finish; nothing here deletes it. Partitioned targets have only the partitions that
+change rewritten, by dynamic partition overwrite, which Spark applies once
+all new files are written.
 
 Working folders live under the shared folder that the cluster names in
 ``spark.checkpoint.dir``; they are never machine-local.
@@ -86,16 +88,29 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     w.parquet(path)
 
 
-def _overwrite_via_staging(spark: SparkSession, rows: DataFrame, path: str,
-                           partition_by: Sequence[str] = ()) -> None:
-    staging = _staging_path(path)
-    write_table(rows, staging, partition_by)
-    staged = spark.read.parquet(staging)
-    w = staged.write.mode("overwrite")
-    if partition_by:
-        w = w.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    w.parquet(path)
-    remove_own_folder(spark, staging)
+def _overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that ``rows`` has; it may be computed from the table itself."""
+    (rows.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+
+
+def put_in_place(spark: SparkSession, new: str, path: str) -> None:
+    """Make the complete table at ``new`` the one at ``path``; if that fails, the old one is put back."""
+    jvm = spark.sparkContext._jvm
+    here, there, old = (jvm.org.apache.hadoop.fs.Path(p) for p in (new, path, f"{path.rstrip('/')}.before-{uuid.uuid4().hex[:8]}"))
+    fs = there.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    moved = fs.exists(there)
+    if moved and not fs.rename(there, old):
+        raise OSError(f"{path} cannot be moved aside; the new rows are in {new}")
+    placed = False
+    try:
+        placed = fs.rename(here, there)
+    finally:
+        if moved and not placed:
+            fs.rename(old, there)
+    if not placed:
+        raise OSError(f"{new} cannot be moved to {path}, which is as it was")
+    spark.catalog.refreshByPath(path)
 
 
 def replace_table(spark: SparkSession, rows: DataFrame, path: str,
@@ -103,8 +118,7 @@ def replace_table(spark: SparkSession, rows: DataFrame, path: str,
     """Replace the whole table, even when ``rows`` is computed from it."""
     staging = _staging_path(path)
     write_table(rows, staging, partition_by)
-    write_table(spark.read.parquet(staging), path, partition_by)
-    remove_own_folder(spark, staging)
+    put_in_place(spark, staging, path)
 
 
 def _touched(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -136,7 +150,7 @@ def delete_insert(spark: SparkSession, path: str, batch: DataFrame, keys: Sequen
     survivors = _in_partitions(target, touched, partition_by).join(
         batch.select(*keys), on=[target[k] == batch[k] for k in keys], how="left_anti")
     rows = survivors.unionByName(batch.select(*target.columns))
-    _overwrite_via_staging(spark, rows, path, partition_by)
+    _overwrite_partitions(rows, path, partition_by)
     remove_own_folder(spark, staging_batch)
 
 
@@ -197,10 +211,15 @@ def since(df: DataFrame, col: str, mark, inclusive: bool = True) -> DataFrame:
 
 def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str) -> None:
     """Update rows whose key is in ``batch`` and insert the rest; batch keys must be unique."""
+    staging = _staging_path(path) + "-batch"
+    write_table(batch, staging)
+    batch = spark.read.parquet(staging)
     dupes = batch.groupBy(key).count().where("count > 1").limit(1).count()
     if dupes:
+        remove_own_folder(spark, staging)
         raise ValueError(f"upsert batch holds repeated values of {key}")
     target = spark.read.parquet(path)
     rows = target.join(batch.select(key), on=key, how="left_anti").unionByName(
         batch.select(*target.columns))
     replace_table(spark, rows, path)
+    remove_own_folder(spark, staging)

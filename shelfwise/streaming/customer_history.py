@@ -4,11 +4,12 @@ The extract landing folder is read as a file stream. Every micro-batch holds
 one or more extracts (or parts of one); ``foreachBatch`` applies the extracts
 the history has not seen yet, in delivery order, as new history steps (only
 the open versions are rewritten; closed ones are appended once). Applied
-extracts are recorded beside the steps, so a replayed micro-batch after a
-failure skips what is already done. Parts of one extract may land in
+extracts are recorded beside the steps with their batch, so a replayed
+micro-batch after a failure skips what is already done. A batch takes all
+files that have landed, so an extract is usually one step. Parts of one extract may still land in
 different batches: a step only touches the keys it sees, so the second part
 is applied as a step of its own with the same time and gives the same
-history.
+history. A part that lands after a later extract has begun stops the stream with an error.
 """
 
 from __future__ import annotations
@@ -22,14 +23,14 @@ from shelfwise.plans.customers import History, apply_extracts
 
 def _sink(target: str, tracked):
     def apply(batch: DataFrame, batch_id: int) -> None:
-        apply_extracts(batch.sparkSession, target, batch, tracked, parts=True)
+        apply_extracts(batch.sparkSession, target, batch, tracked, batch=str(batch_id))
     return apply
 
 
 def start(spark: SparkSession, landing: str, schema, target: str, checkpoint: str,
           tracked=C.SNAPSHOT_TRACKED, available_now: bool = True) -> StreamingQuery:
     """Start (or resume) the history stream from ``landing`` into ``target``."""
-    src = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+    src = spark.readStream.schema(schema).parquet(landing)
     writer = (src.writeStream.foreachBatch(_sink(target, tracked))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 hour")

@@ -32,6 +32,21 @@ def test_incremental_batch_is_pruned_to_recent_dates(spark, data_root):
     assert "GreaterThanOrEqual(cal_dt,2025-01-01)" in plan
 
 
+def test_incremental_weeks_read_only_recent_keys(spark, data_root):
+    import datetime as dt
+    run = context.Run(spark, f"{data_root}/sf0.001", "plan")
+    plan = _plan(facts.weekly_fact_rows(run, from_week_end=dt.date(2025, 6, 1)))
+    for key in ("cs_sold_date_sk", "ws_sold_date_sk", "inv_date_sk"):
+        assert re.search(rf"PushedFilters: \[[^\n]*In\({key}", plan)
+
+
+def test_customer_profile_computes_versions_once(spark, data_root):
+    from shelfwise.plans import customers
+    plan = _plan(customers.customer_profile(spark, f"{data_root}/sf0.001"))
+    final = plan.split("== Initial Plan ==")[0]
+    assert len(re.findall(r"^\(\d+\) Window\b", final, re.M)) == 1
+
+
 def test_top_k_uses_group_limit(spark, data_root):
     run = context.Run(spark, f"{data_root}/sf0.001", "plan")
     from shelfwise.operators import reports
@@ -39,11 +54,11 @@ def test_top_k_uses_group_limit(spark, data_root):
     assert "WindowGroupLimit" in plan
 
 
-def test_left_lookup_routes_null_keys_around_the_join(spark):
+def test_left_lookup_spreads_null_keys(spark):
     from shelfwise.operators.joins import left_lookup
     df = spark.createDataFrame([(1, 10), (2, None), (3, None), (4, 99)], "id bigint, k bigint")
     lk = spark.createDataFrame([(10, "ten"), (11, "eleven")], "lk bigint, name string")
-    out = left_lookup(df, lk, "k", "lk")
+    out = left_lookup(df, lk, "k", "lk", "id")
     assert sorted((r["id"], r["name"]) for r in out.collect()) == [(1, "ten"), (2, None), (3, None), (4, None)]
     assert set(out.columns) == {"id", "k", "lk", "name"}
 
