@@ -25,8 +25,10 @@ from shelfwise.llm.tokens import map_texts, mix
 DIMENSIONS, BITS = 3, 10
 #: Tokens in one stretch of the curve, which one task lays out in order.
 STRETCH = 2_000_000
-#: Chunks that a worker remembers, about 200 MB.
-_CACHED = 1_000_000
+#: Chunks that a worker remembers, about 60 MB.
+_CACHED = 300_000
+#: Words that are encoded as one text.
+_JOINED = 500
 
 
 class ChunkEncoder:
@@ -46,11 +48,27 @@ class ChunkEncoder:
         self.known: dict[str, bytes] = {}
         whole, parts = self._encode([" A  b\nc. \n"])[0], self._encode(["a", "b", "c."])
         self.by_chunk = whole == b"".join(parts)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.last[[i for token, i in vocabulary.items() if suffix and token.endswith(suffix)]] = True
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         made = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, self.kind).tobytes() for e in made]
 
+    def _words(self, words: list[str]) -> list[bytes]:
+        """Ids of chunks of letters only, many to a text: each ends with the one token that closes a word."""
+        lines = [words[i:i + _JOINED] for i in range(0, len(words), _JOINED)]
+        out = []
+        for line, ids in zip(lines, self._encode([" ".join(x) for x in lines]), strict=True):
+            ends = (np.flatnonzero(self.last[np.frombuffer(ids, self.kind)]) + 1) * self.kind.itemsize
+            if len(ends) == len(line):
+                out += [ids[a:b] for a, b in zip([0, *ends.tolist()[:-1]], ends.tolist(), strict=True)]
+            else:
+                out += self._encode(line)
+        return out
+
     def _chunks(self, text: str) -> list[str]:
         low = text.encode().lower().decode()  # A-Z only
         if any(s in low for s in self.special):
@@ -64,8 +82,11 @@ class ChunkEncoder:
         if len(self.known) > _CACHED:
             self.known.clear()
         chunks = [self._chunks(t) for t in texts]
-        new = list(set().union(*chunks).difference(self.known))
-        self.known.update(zip(new, self._encode(new), strict=True))
+        new = set().union(*chunks).difference(self.known)
+        words = [c for c in new if c.isalpha()]
+        others = list(new.difference(words))
+        self.known.update(zip(words, self._words(words), strict=True))
+        self.known.update(zip(others, self._encode(others), strict=True))
         return [b"".join([*map(self.known.__getitem__, c), self.end]) for c in chunks]
 
 
