@@ -7,6 +7,7 @@ stream of tokens and cut every ``length`` tokens: only the last sequence has roo
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cache
 from statistics import NormalDist
@@ -25,8 +26,10 @@ from shelfwise.llm.tokens import map_texts, mix
 DIMENSIONS, BITS = 3, 10
 #: Tokens in one stretch of the curve, which one task lays out in order.
 STRETCH = 2_000_000
-#: Chunks that a worker remembers, about 60 MB.
-_CACHED = 300_000
+#: Chunks that a worker remembers, about 150 MB.
+_CACHED = 750_000
+#: Letters with ASCII signs after them. Apostrophes are left out, as tokenizers know contractions.
+_SIGNED = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
 #: Words that are encoded as one text.
 _JOINED = 500
 
@@ -48,6 +51,8 @@ class ChunkEncoder:
         self.known: dict[str, bytes] = {}
         whole, parts = self._encode([" A  b\nc. \n"])[0], self._encode(["a", "b", "c."])
         self.by_chunk = whole == b"".join(parts)
+        signed, *apart = self._encode(["ab.,", "ab", ".,"])
+        self.signs_apart = signed == b"".join(apart)
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self.tokenizer.get_vocab()
         self.last = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
@@ -75,6 +80,16 @@ class ChunkEncoder:
             low = text
         return low.replace("\n", " ").split(" ")
 
+    def _learn(self, new: set[str]) -> None:
+        """Remember the ids of new chunks. Words that signs follow are encoded apart from them where the tokenizer does so too."""
+        signed = {c: m.groups() for c in new if (m := _SIGNED.fullmatch(c))} if self.signs_apart else {}
+        plain = new.difference(signed).union(*signed.values()).difference(self.known)
+        words = [c for c in plain if c.isalpha()]
+        others = list(plain.difference(words))
+        self.known.update(zip(words, self._words(words), strict=True))
+        self.known.update(zip(others, self._encode(others), strict=True))
+        self.known.update((c, self.known[word] + self.known[signs]) for c, (word, signs) in signed.items())
+
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text and the end token, as little-endian bytes."""
         if not self.by_chunk:
@@ -82,11 +97,7 @@ class ChunkEncoder:
         if len(self.known) > _CACHED:
             self.known.clear()
         chunks = [self._chunks(t) for t in texts]
-        new = set().union(*chunks).difference(self.known)
-        words = [c for c in new if c.isalpha()]
-        others = list(new.difference(words))
-        self.known.update(zip(words, self._words(words), strict=True))
-        self.known.update(zip(others, self._encode(others), strict=True))
+        self._learn(set().union(*chunks).difference(self.known))
         return [b"".join([*map(self.known.__getitem__, c), self.end]) for c in chunks]
 
 
