@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tokens import letter_words, map_texts, mix
+from shelfwise.llm.tokens import letter_words, map_texts, mix, text_blocks
 
 LENGTHS = (5, 4, 3, 2, 1)
 UNDETERMINED = "und"
@@ -27,12 +27,17 @@ class _Table:
     logs: np.ndarray
 
     @classmethod
-    def count(cls, hashes: np.ndarray, languages: np.ndarray, n: int, least: int) -> _Table:
-        keys, at = np.unique(hashes, return_inverse=True)
-        counts = np.bincount(at * n + languages, minlength=len(keys) * n).reshape(len(keys), n)
-        logs = np.log((counts + 0.1) / (counts.sum(0) + 0.1 * (len(keys) + 1)))
-        often = counts.sum(1) >= least
-        return cls(keys[often], logs[often].astype(np.float32))
+    def of(cls, counted: list[tuple[np.ndarray, np.ndarray]], least: int) -> _Table:
+        """From distinct hashes and their counts in each language; those counted less than ``least`` times are left out."""
+        keys, at = np.unique(np.concatenate([k for k, _ in counted]), return_inverse=True)
+        often = np.bincount(at, np.concatenate([c for _, c in counted]), len(keys)) >= least
+        row = np.cumsum(often) - 1
+        logs = np.empty((int(often.sum()), len(counted)), np.float32)
+        for i, (part, (_, counts)) in enumerate(zip(np.split(at, np.cumsum([len(k) for k, _ in counted])[:-1]), counted, strict=True)):
+            total, kept = counts.sum() + 0.1 * (len(keys) + 1), often[part]
+            logs[:, i] = np.log(0.1 / total)
+            logs[row[part[kept]], i] = np.log((counts[kept] + 0.1) / total)
+        return cls(keys[often], logs)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """Row of each hash, or -1."""
@@ -53,6 +58,20 @@ def _sequences(chars: np.ndarray, lengths: np.ndarray, n: int) -> tuple[np.ndarr
     return mix(total), np.repeat(np.arange(len(lengths)), lengths)[at]
 
 
+def _counted(texts: list[str]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Distinct hashes of words (under 0) and of sequences by length, with their counts. Holds one block of texts at a time."""
+    parts = {n: [] for n in (0, *LENGTHS)}
+    for block in text_blocks(texts):
+        words = letter_words(texts[block])
+        for n, found in parts.items():
+            found.append(np.unique(_sequences(words.chars, words.length, n)[0] if n else words.hash(), return_counts=True))
+    out = {}
+    for n, found in parts.items():
+        keys, at = np.unique(np.concatenate([k for k, _ in found]), return_inverse=True)
+        out[n] = keys, np.bincount(at, np.concatenate([c for _, c in found]), len(keys))
+    return out
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -62,14 +81,10 @@ class LanguageModel:
     @classmethod
     def fit(cls, texts: list[str], languages: list[str]) -> LanguageModel:
         names = sorted(set(languages))
-        number = {x: i for i, x in enumerate(names)}
-        words = letter_words(texts)
-        spoken = np.array([number[x] for x in languages], np.int64)[words.doc] if texts else np.zeros(0, np.int64)
-        tables = {}
-        for n in LENGTHS:
-            hashes, of = _sequences(words.chars, words.length, n)
-            tables[n] = _Table.count(hashes, spoken[of], len(names), 2)
-        return cls(names, _Table.count(words.hash(), spoken, len(names), 3), tables)
+        if not names:
+            return cls([], _Table(np.zeros(0, np.uint64), np.zeros((0, 0), np.float32)), {})
+        counted = [_counted([t for t, x in zip(texts, languages, strict=True) if x == name]) for name in names]
+        return cls(names, _Table.of([c[0] for c in counted], 3), {n: _Table.of([c[n] for c in counted], 2) for n in LENGTHS})
 
     def votes(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Summed log frequencies [text, language] and the number of words in each text."""

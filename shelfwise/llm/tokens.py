@@ -97,6 +97,18 @@ def spaced_words(texts: list[str]) -> Words:
     return Words(chars, inside, np.fromiter(map(len, raw), np.int64, len(raw)))
 
 
+def text_blocks(texts: list[str]) -> Iterator[slice]:
+    """Parts of a list of texts that hold up to BATCH_CHARS characters (or one text) each."""
+    start = total = 0
+    for i, text in enumerate(texts):
+        if i > start and total + len(text) > BATCH_CHARS:
+            yield slice(start, i)
+            start, total = i, 0
+        total += len(text)
+    if texts:
+        yield slice(start, len(texts))
+
+
 def text_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Record batches with the texts of ``column`` (NULL: empty), in pieces of bounded size."""
     for batch in batches:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.recurrent import RecurrentClassifier, sigmoid
-from shelfwise.llm.tokens import Words, letter_words, map_texts, mix
+from shelfwise.llm.tokens import Words, letter_words, map_texts, mix, text_blocks
 
 WINDOW, STRIDE, GRAM = 64, 56, 5
 _BUCKETS = 1 << 18
@@ -46,11 +46,14 @@ class Evidence:
     rate: float
 
     @classmethod
-    def count(cls, buckets: np.ndarray, docs: np.ndarray, labels: np.ndarray) -> Evidence:
+    def none(cls, rate: float) -> Evidence:
+        return cls(np.zeros(_BUCKETS, np.float32), np.zeros(_BUCKETS, np.float32), min(max(rate, 0.01), 0.99))
+
+    def add(self, buckets: np.ndarray, docs: np.ndarray, labels: np.ndarray) -> None:
         once = np.unique(docs * _BUCKETS + buckets)
         bad = labels[once // _BUCKETS] == 1
-        toxic, clean = (np.bincount(once[x] % _BUCKETS, minlength=_BUCKETS).astype(np.float32) for x in (bad, ~bad))
-        return cls(toxic, clean, float(np.clip(labels.mean(), 0.01, 0.99)))
+        self.toxic += np.bincount(once[bad] % _BUCKETS, minlength=_BUCKETS)
+        self.clean += np.bincount(once[~bad] % _BUCKETS, minlength=_BUCKETS)
 
     def weigh(self, buckets: np.ndarray, own: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """Log-odds by bucket and how often it was seen. ``own``: labels of the documents that hold the
@@ -101,11 +104,19 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, texts: list[str], labels: np.ndarray) -> ToxicityModel:
-        words = letter_words(texts)
-        grams, _ = _grams(words)
-        by_word = Evidence.count((words.hash() % np.uint64(_BUCKETS)).astype(np.int64), words.doc, labels)
-        by_gram = Evidence.count(grams, np.repeat(words.doc, words.length), labels)
-        inputs, mask, docs = _windows(cls.inputs(words, by_word, by_gram, labels), words.per_doc)
+        """Both passes over the texts, for evidence and for windows, hold one block of them at a time."""
+        by_word, by_gram = (Evidence.none(float(labels.mean())) for _ in range(2))
+        for block in text_blocks(texts):
+            words = letter_words(texts[block])
+            by_word.add((words.hash() % np.uint64(_BUCKETS)).astype(np.int64), words.doc, labels[block])
+            by_gram.add(_grams(words)[0], np.repeat(words.doc, words.length), labels[block])
+        parts = []
+        for block in text_blocks(texts):
+            words = letter_words(texts[block])
+            inputs, mask, docs = _windows(cls.inputs(words, by_word, by_gram, labels[block]), words.per_doc)
+            parts.append((inputs, mask, docs + block.start))
+        inputs, mask, docs = (np.concatenate(x) for x in zip(*parts, strict=True))
+        del parts
         network = RecurrentClassifier(inputs.shape[2])
         layer = np.zeros(4)
         if len(docs):
@@ -141,7 +152,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", tex
     drawn = rows.join(F.broadcast(known), "id").select("text", "label").toPandas()
     labels = drawn["label"].to_numpy(np.int64)
     if len(set(labels.tolist())) < 2:
-        none = Evidence(np.zeros(_BUCKETS, np.float32), np.zeros(_BUCKETS, np.float32), 0.5)
+        none = Evidence.none(0.5)
         return ToxicityModel(none, none, RecurrentClassifier(4), np.array([0, 0, 0, -50.0]))
     return ToxicityModel.fit(drawn["text"].tolist(), labels)
 
