@@ -5,7 +5,8 @@ values of its signature coordinates, taken three at a time: single coordinates a
 unrelated documents that share a common phrase, which triples tell apart. The join never pairs
 up the members of a posting. It compares each with a few leaders of the posting: the
 documents whose postings are largest (those nearest to the origin of a family of copies) and one
-chosen at random. Pairs keep their place if enough triples match, and become links only
+chosen at random. In the first pass the random choice follows one order for all postings, so that the members of a large
+family meet few leaders; once they are one group, each posting chooses for itself. Pairs keep their place if enough triples match, and become links only
 if the full shingle sets are as alike as asked. Later passes repeat the join with other leaders for
 postings whose members are still in different groups, until a pass links nothing new.
 """
@@ -92,21 +93,22 @@ def _candidates(members: DataFrame, turn: int) -> DataFrame:
     """
     posted = members.select("set_id", "weight", "group", F.explode("keys").alias("key"))
     own = F.xxhash64("set_id", F.lit(turn))
-    by_weight, by_chance = F.struct("weight", own, "set_id"), F.struct(F.xxhash64("set_id", "key", F.lit(turn)), own, "set_id")
+    chance = F.xxhash64("set_id", "key", F.lit(turn)) if turn else F.xxhash64("set_id")
+    by_weight, by_chance = F.struct("weight", own, "set_id", "group"), F.struct(chance, own, "set_id", "group")
     orders = [F.when(own % 2 == 0, by_weight), F.when(own % 2 != 0, by_weight), by_chance]
     leaders = (posted.groupBy("key")
                .agg(F.min("group").alias("low"), F.max("group").alias("high"), *(F.max(o).alias(f"l{i}") for i, o in enumerate(orders)))
-               .where("low <> high").select("key", F.array_distinct(F.array(*(f"l{i}.set_id" for i in range(len(orders))))).alias("leaders")))
-    pairs = (posted.join(saved(leaders, "leaders"), "key").select("set_id", F.explode("leaders").alias("leader"))
-             .where("set_id <> leader").select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct())
-    a, b = (members.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("keys").alias(f"keys_{x}"),
-                           F.col("group").alias(f"group_{x}")) for x in "ab")
-    return (pairs.join(a, "a").join(b, "b").where("group_a <> group_b")
+               .where("low <> high").select("key", F.array_distinct(F.array(*(
+                   F.struct(f"l{i}.set_id", f"l{i}.group") for i in range(len(orders))))).alias("leaders")))
+    pairs = (posted.join(saved(leaders, "leaders"), "key").select("set_id", "group", F.explode("leaders").alias("leader"))
+             .where("group <> leader.group").select(F.least("set_id", "leader.set_id").alias("a"), F.greatest("set_id", "leader.set_id").alias("b")).distinct())
+    a, b = (members.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("keys").alias(f"keys_{x}")) for x in "ab")
+    return (pairs.join(a, "a").join(b, "b")
             .where(F.size(F.array_intersect("keys_a", "keys_b")) >= MATCHES).select("a", "b", "n_a", "n_b"))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 5,
-                    percent: int = 80, passes: int = 4) -> DataFrame:
+                    percent: int = 80, passes: int = 5) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
     Returns one row per input row: the id, ``n_shingles`` (size of its set), ``component_id`` (smallest
@@ -136,7 +138,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         pairs = saved(_candidates(now if turn == 0 else saved(now, "grouped"), turn)
                       .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent), "candidates")
         if pairs.isEmpty():
-            break
+            if turn:
+                break
+            continue
         wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
         if full_sets is not None:
             wanted = wanted.join(full_sets.select("set_id"), "set_id", "left_anti")
@@ -151,7 +155,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                       .where(F.col("both") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("both")) * percent)
                       .select("a", "b"), "near-links")
         if found.isEmpty():
-            break
+            if turn:
+                break
+            continue
         links.append(found)
         groups = connected_components(reduce(DataFrame.unionByName, links))
     names = sets.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
