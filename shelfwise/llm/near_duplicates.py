@@ -1,20 +1,21 @@
-"""Near-duplicate documents: an inverted join on MinHash signature coordinates.
+"""Near-duplicate documents: a quick join on MinHash signatures, then an exact one on the rarest shingles.
 
 Every document has a set of word shingles and a MinHash signature of it. It is posted under the
 values of its signature coordinates, taken three at a time: single coordinates also gather
-unrelated documents that share a common phrase, which triples tell apart. The join never pairs
+unrelated documents that share a common phrase, which triples tell apart. The first join never pairs
 up the members of a posting. It compares each with a few leaders of the posting: the
 documents whose postings are largest (those nearest to the origin of a family of copies) and one
-chosen at random. In the first pass the random choice follows one order for all postings, so that the members of a large
-family meet few leaders; once they are one group, each posting chooses for itself. Pairs keep their place if enough triples match, and become links only
-if the full shingle sets are as alike as asked. Later passes repeat the join with other leaders for
-postings whose members are still in different groups, until a pass links nothing new.
+chosen at random, in one order for all postings. This puts large families of copies into groups cheaply.
+
+The second join finds every pair that is still in different groups. Shingles have one order for all documents,
+rare ones first. Two sets that are alike as asked share a shingle near the front of both, so each is posted
+under its front only, and members of one group are never compared. A pair becomes a link only if the full
+shingle sets are as alike as asked.
 """
 
 from __future__ import annotations
 
 import hashlib
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,10 @@ from shelfwise.llm.tokens import Words, map_texts, mix, spaced_words
 
 #: At a similarity of 0.8, two documents share no triple with probability 4e-8, and under 3 with 6e-6.
 TRIPLES, MATCHES = 24, 3
+#: Shingles are ordered by how often they occur in texts of about so many characters in all.
+SAMPLE_CHARS = 48_000_000
+#: Bits of the parity map of a set.
+PARITIES = 1024
 _FACTORS = (mix(np.arange(1, 3 * TRIPLES + 1)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
@@ -59,7 +64,46 @@ def _set_ids(shingles: np.ndarray, sizes: np.ndarray) -> list[bytes | None]:
             for n, e in zip(sizes.tolist(), ends.tolist(), strict=True)]
 
 
-def _signatures(size: int):
+def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values.view(np.int64)))
+
+
+def _parities(shingles: np.ndarray, docs: np.ndarray, n: int) -> np.ndarray:
+    """Whether the number of shingles in each of PARITIES classes is odd, as bits. Two maps differ in no more bits than their sets in shingles."""
+    at = docs * PARITIES + (shingles % np.uint64(PARITIES)).astype(np.int64)
+    return np.packbits((np.bincount(at, minlength=n * PARITIES) & 1).astype(bool)).view(np.uint64)
+
+
+def _front(shingles: np.ndarray, docs: np.ndarray, sizes: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> pa.ListArray:
+    """The first shingles of each set, rare ones first: one of them is in every set that is alike as asked."""
+    known, counts = common
+    often = np.zeros(len(shingles), np.int64)
+    if len(known):
+        at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
+        often = np.where(known[at] == shingles, counts[at], 0)
+    order = np.lexsort((shingles, often, docs))
+    rest = np.cumsum(sizes)[docs] - np.arange(len(docs))
+    first = rest * 100 >= sizes[docs] * percent
+    return _lists(shingles[order][first], np.bincount(docs[first], minlength=len(sizes)))
+
+
+def _common_shingles(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that occur in several texts of a sample, in order, and in how many. Any sample gives right results, a good one few comparisons."""
+    total = rows.agg(F.sum(F.length("text"))).first()[0] or 0
+    rate = min(1.0, SAMPLE_CHARS / max(total, 1))
+    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < rate * 1_000_003).select("text").distinct()
+
+    def make(texts: list[str]) -> list:
+        shingles, docs = shingle_sets(spaced_words(texts), size)
+        return [_lists(shingles, np.bincount(docs, minlength=len(texts)))]
+    found = (map_texts(drawn, "text", "shingles array<long>", lambda: make, keep=[]).select(F.explode("shingles").alias("shingle"))
+             .groupBy("shingle").count().where("count > 1").toArrow())
+    known, counts = found["shingle"].to_numpy().view(np.uint64), found["count"].to_numpy()
+    order = np.argsort(known)
+    return known[order], counts[order]
+
+
+def _signatures(size: int, percent: int, common: tuple[np.ndarray, np.ndarray]):
     def make(texts: list[str]) -> list:
         shingles, docs = shingle_sets(spaced_words(texts), size)
         sizes = np.bincount(docs, minlength=len(texts))
@@ -71,9 +115,8 @@ def _signatures(size: int):
             least = np.minimum.reduceat(short * factor, starts).astype(np.uint64)
             column = keys[:, k // 3]
             column[:] = mix(column + least + np.uint64(k + 1 << 33))
-        offsets = np.concatenate([[0], np.cumsum(full * TRIPLES)]).astype(np.int32)
-        postings = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel().view(np.int64)))
-        return [sizes, _set_ids(shingles, sizes), postings]
+        return [sizes, _set_ids(shingles, sizes), _lists(keys.ravel(), full * TRIPLES), _front(shingles, docs, sizes, common, percent),
+                _lists(_parities(shingles, docs, len(texts)), np.full(len(texts), PARITIES // 64))]
     return make
 
 
@@ -81,34 +124,59 @@ def _full_sets(size: int):
     def make(texts: list[str]) -> list:
         shingles, docs = shingle_sets(spaced_words(texts), size)
         sizes = np.bincount(docs, minlength=len(texts))
-        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
-        return [_set_ids(shingles, sizes), pa.ListArray.from_arrays(pa.array(offsets), pa.array(shingles.view(np.int64)))]
+        return [_set_ids(shingles, sizes), _lists(shingles, sizes)]
     return make
 
 
-def _candidates(members: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of posting members and leaders that lie in different groups and share enough triples.
+def _near_leaders(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of posting members and leaders that share enough triples.
 
-    ``members``: set_id, n, keys, weight, group.
+    ``members``: set_id, n, keys, weight.
     """
-    posted = members.select("set_id", "weight", "group", F.explode("keys").alias("key"))
-    own = F.xxhash64("set_id", F.lit(turn))
-    chance = F.xxhash64("set_id", "key", F.lit(turn)) if turn else F.xxhash64("set_id")
-    by_weight, by_chance = F.struct("weight", own, "set_id", "group"), F.struct(chance, own, "set_id", "group")
+    posted = members.select("set_id", "weight", F.explode("keys").alias("key"))
+    own = F.xxhash64("set_id", F.lit(0))
+    by_weight, by_chance = F.struct("weight", own, "set_id"), F.struct(F.xxhash64("set_id"), own, "set_id")
     orders = [F.when(own % 2 == 0, by_weight), F.when(own % 2 != 0, by_weight), by_chance]
-    leaders = (posted.groupBy("key")
-               .agg(F.min("group").alias("low"), F.max("group").alias("high"), *(F.max(o).alias(f"l{i}") for i, o in enumerate(orders)))
-               .where("low <> high").select("key", F.array_distinct(F.array(*(
-                   F.struct(f"l{i}.set_id", f"l{i}.group") for i in range(len(orders))))).alias("leaders")))
-    pairs = (posted.join(saved(leaders, "leaders"), "key").select("set_id", "group", F.explode("leaders").alias("leader"))
-             .where("group <> leader.group").select(F.least("set_id", "leader.set_id").alias("a"), F.greatest("set_id", "leader.set_id").alias("b")).distinct())
+    leaders = (posted.groupBy("key").agg(*(F.max(o).alias(f"l{i}") for i, o in enumerate(orders)))
+               .select("key", F.array_distinct(F.array_compact(F.array(*(f"l{i}.set_id" for i in range(len(orders)))))).alias("leaders")))
+    pairs = (posted.join(saved(leaders, "leaders"), "key").select("set_id", F.explode("leaders").alias("leader"))
+             .where("set_id <> leader").select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct())
     a, b = (members.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("keys").alias(f"keys_{x}")) for x in "ab")
     return (pairs.join(a, "a").join(b, "b")
             .where(F.size(F.array_intersect("keys_a", "keys_b")) >= MATCHES).select("a", "b", "n_a", "n_b"))
 
 
+def _between_groups(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets in different groups, with none missing that is alike as asked.
+
+    ``sets``: set_id, n, front, parities; ``groups``: node, component. With x shingles left from the first common one on, a set
+    shares at most x. That bounds how far the common shingle is from the front, more so in the smaller set.
+    """
+    early = (F.col("n") - F.col("at")) * (100 + percent) >= F.col("n") * 2 * percent
+    posted = sets.select(F.xxhash64("set_id").alias("id"), "n", F.posexplode("front").alias("at", "key"))
+    repeated = saved(posted.groupBy("key").agg(F.count("*").alias("members"), F.max(early).alias("early"))
+                     .where("members > 1 and early").select("key"), "repeated")
+    # few shingles are repeated: only their members get the other columns
+    grouped = sets.select("set_id", "n").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
+        F.xxhash64("set_id").alias("id"), "set_id", "n", F.xxhash64(F.coalesce("component", "set_id")).alias("group"))
+    members = saved(posted.select("id", "at", "key").join(repeated, "key").join(grouped, "id")
+                    .select("key", "group", "set_id", "n", (F.col("n") - F.col("at")).alias("rest"), early.alias("early")), "repeated-members")
+    present = saved(members.groupBy("key", "group").agg(F.max("n").alias("largest"), F.min("n").alias("smallest"), F.max("rest").alias("most")), "present")
+    smaller = members.where("early").select("key", F.col("group").alias("own"), F.col("set_id").alias("x"), F.col("n").alias("n_x"), F.col("rest").alias("rest_x"))
+    in_reach = F.least("rest_x", "most") * (100 + percent) >= (F.col("n_x") + F.greatest("n_x", "smallest")) * percent
+    sought = saved(smaller.join(present, "key").where(F.expr("own <> group and n_x <= largest") & in_reach)
+                   .drop("own", "largest", "smallest", "most"), "sought")
+    pairs = (sought.join(members, ["key", "group"])
+             .where((F.col("n_x") <= F.col("n")) & (F.least("rest_x", "rest") * (100 + percent) >= (F.col("n_x") + F.col("n")) * percent))
+             .select(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b")).distinct())
+    a, b = (sets.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("parities").alias(f"p_{x}")) for x in "ab")
+    apart = F.aggregate(F.zip_with("p_a", "p_b", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, x: n + x)
+    return (saved(pairs, "near-pairs").join(a, "a").join(b, "b")
+            .where(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b", "n_a", "n_b"))
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 5,
-                    percent: int = 80, passes: int = 5) -> DataFrame:
+                    percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` / 100.
 
     Returns one row per input row: the id, ``n_shingles`` (size of its set), ``component_id`` (smallest
@@ -119,55 +187,42 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
+    common = spark.sparkContext.broadcast(_common_shingles(rows, shingle))
     made = saved(map_texts(rows.withColumn("text_key", F.xxhash64("text")), "text",
-                           "n_shingles long, set_id binary, keys array<long>", lambda: _signatures(shingle),
-                           keep=["doc_id", "text_key"]), "signatures")
+                           "n_shingles long, set_id binary, keys array<long>, front array<long>, parities array<long>",
+                           lambda: _signatures(shingle, percent, common.value), keep=["doc_id", "text_key"]), "signatures")
     sets = made.where("n_shingles > 0")
     # copies with the same set are one member from here on
-    posted = (sets.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("keys").alias("keys"))
-              .select("set_id", "n", F.explode("keys").alias("key")))
+    single = saved(sets.groupBy("set_id").agg(F.first("n_shingles").alias("n"), *(F.first(c).alias(c) for c in ("keys", "front", "parities"))), "single")
+    posted = single.select("set_id", "n", F.explode("keys").alias("key"))
     shared = saved(posted.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "postings")
     members = saved(posted.join(shared, "key").groupBy("set_id", "n")
                     .agg(F.collect_list("key").alias("keys"), F.sum("members").alias("weight")), "members")
-    full_sets = None
-    links: list[DataFrame] = []
-    groups = members.select(F.col("set_id").alias("node"), F.col("set_id").alias("component")).limit(0)
-    for turn in range(passes):
-        known = groups.select(F.col("node").alias("set_id"), F.col("component").alias("group"))
-        now = members.join(known, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
-        pairs = saved(_candidates(now if turn == 0 else saved(now, "grouped"), turn)
-                      .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent), "candidates")
-        if pairs.isEmpty():
-            if turn:
-                break
-            continue
+
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        """Those pairs whose full sets are as alike as asked."""
+        pairs = saved(pairs, "candidates")
         wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-        if full_sets is not None:
-            wanted = wanted.join(full_sets.select("set_id"), "set_id", "left_anti")
         carriers = made.join(wanted, "set_id", "left_semi").select("text_key").distinct()
         texts = rows.join(carriers, F.xxhash64("text") == F.col("text_key"), "left_semi")
-        more = saved(map_texts(texts, "text", "set_id binary, shingles array<long>", lambda: _full_sets(shingle), keep=[])
-                     .dropDuplicates(["set_id"]), "sets")
-        full_sets = more if full_sets is None else full_sets.unionByName(more)
+        full_sets = saved(map_texts(texts, "text", "set_id binary, shingles array<long>", lambda: _full_sets(shingle), keep=[])
+                          .dropDuplicates(["set_id"]), "sets")
         a, b = (full_sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"s_{x}")) for x in "ab")
         both = F.size(F.array_intersect("s_a", "s_b"))
-        found = saved(pairs.join(a, "a").join(b, "b").select("a", "b", "n_a", "n_b", both.alias("both"))
-                      .where(F.col("both") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("both")) * percent)
-                      .select("a", "b"), "near-links")
-        if found.isEmpty():
-            if turn:
-                break
-            continue
-        links.append(found)
-        groups = connected_components(reduce(DataFrame.unionByName, links))
+        return saved(pairs.join(a, "a").join(b, "b").select("a", "b", "n_a", "n_b", both.alias("both"))
+                     .where(F.col("both") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("both")) * percent)
+                     .select("a", "b"), "near-links")
+
+    links = confirmed(_near_leaders(members).where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent))
+    groups = connected_components(links)
+    others = confirmed(_between_groups(single, groups, percent))
+    if not others.isEmpty():
+        groups = connected_components(links.unionByName(others))
     names = sets.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
-    if links:
-        in_groups = names.join(groups.withColumnRenamed("node", "set_id"), "set_id")
-        lowest = saved(in_groups.groupBy("component").agg(F.min("first_id").alias("lowest")), "lowest")
-        named = groups.join(lowest, "component").select(F.col("node").alias("set_id"), "lowest")
-        names = names.join(named, "set_id", "left").select("set_id", F.coalesce("lowest", "first_id").alias("component_id"))
-    else:
-        names = names.select("set_id", F.col("first_id").alias("component_id"))
+    in_groups = names.join(groups.withColumnRenamed("node", "set_id"), "set_id")
+    lowest = saved(in_groups.groupBy("component").agg(F.min("first_id").alias("lowest")), "lowest")
+    named = groups.join(lowest, "component").select(F.col("node").alias("set_id"), "lowest")
+    names = names.join(named, "set_id", "left").select("set_id", F.coalesce("lowest", "first_id").alias("component_id"))
     out = made.select("doc_id", "n_shingles", "set_id").join(saved(names, "groups"), "set_id", "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
     return out.select(F.col("doc_id").alias(doc_id), "n_shingles", component.alias("component_id"),
