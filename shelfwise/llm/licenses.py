@@ -82,7 +82,7 @@ STATEMENTS = (
     ("", "{name}", 2),
 )
 
-#: Passages and hints: label, keyword, expression, priority.
+#: Passages and hints: label, keyword (in every text that the expression matches), expression, priority.
 PASSAGES = (
     ("mit", "permission", "permission is hereby granted free of charge to any person obtaining a copy of this software", 2),
     ("isc", "permission", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted", 2),
@@ -94,7 +94,7 @@ PASSAGES = (
     ("gpl", "redistribute", "you can redistribute it and or modify it under the terms of the gnu general public license", 2),
     ("lgpl", "lesser", "gnu lesser general public license", 2),
     ("unlicense", "unencumbered", "this is free and unencumbered software released into the public domain", 2),
-    ("cc0-1.0", "dedicate", "waive all copyright and related or neighboring rights", 2),
+    ("cc0-1.0", "waive", "waive all copyright and related or neighboring rights", 2),
     ("cc-by-4.0", "creativecommons", "creativecommons org licenses by 4 0", 3),
     ("cc-by-3.0", "creativecommons", "creativecommons org licenses by 3 0", 3),
     ("cc-by-sa-4.0", "creativecommons", "creativecommons org licenses by sa 4 0", 3),
@@ -112,7 +112,7 @@ PASSAGES = (
     ("reserved", "reserved", "(?:some|no) rights reserved", 1),
     ("proprietary", "proprietary", "proprietary and confidential|proprietary licen[cs]e", 2),
     ("proprietary", "prohibited", "unauthori[sz]ed (?:copying|use|reproduction|distribution)(?: [a-z]+){0,12} (?:is )?(?:strictly )?prohibited", 2),
-    ("proprietary", "consent", "without (?:the )?(?:prior )?(?:express )?written (?:consent|permission)", 1),
+    ("proprietary", "written", "without (?:the )?(?:prior )?(?:express )?written (?:consent|permission)", 1),
     ("non-commercial", "commercial", "(?:for )?non ?commercial (?:use|purposes)(?: only)?", 1),
     ("no-warranty", "warranty", "without warranty of any kind", 1),
 )
@@ -121,7 +121,7 @@ PASSAGES = (
 STEMS = ("licen", "copyright", "spdx", "rights reserved", "public domain", "creative commons", "creativecommons", "cc by", "cc0", "gpl", "gnu ",
          "agpl", "lgpl", "bsd", "odbl", "gfdl", "cecill", "apache", "mozilla", "eclipse public", "permission", "redistribut", "warranty",
          "proprietary", "non commercial", "noncommercial", "prohibited", "written consent", "altered source", "endorse or", "advertising materials",
-         "machine executable", "unencumbered", "unlicense", "waive all")
+         "machine executable", "unencumbered", "unlicense", "waive all", "mit no attribution", "w3c software notice")
 _SPANS = "array<struct<start:int,end:int,priority:int,label:string>>"
 
 
