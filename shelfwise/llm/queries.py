@@ -11,12 +11,15 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.collocations import collocations
 from shelfwise.llm.embeddings import near_duplicate_vectors
 from shelfwise.llm.fingerprints import likeness, packed, sketch, with_next
 from shelfwise.llm.language import fit_languages, identify_languages
 from shelfwise.llm.licenses import scan_licenses
 from shelfwise.llm.near_duplicates import near_duplicates
 from shelfwise.llm.packing import ids_checksum, pack_documents
+from shelfwise.llm.pages import extract_main_text
+from shelfwise.llm.resampling import resample
 from shelfwise.llm.secrets import scan_secrets
 from shelfwise.llm.sentencepieces import decode_pieces, encode_pieces
 from shelfwise.llm.toxicity import fit_toxicity, score_toxicity
@@ -121,3 +124,20 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), packed(F.col("own")).alias("fingerprint"),
         packed(F.col("edited_own")).alias("edited_fingerprint"), likeness(F.col("own"), F.col("edited_own")).alias("near_edited"),
         likeness(F.col("own"), F.col("next_own")).alias("near_next"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    found = extract_main_text(read(spark, folder, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
+
+
+def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight and score of every document against the benchmark texts, with the rank of those drawn: one in twenty."""
+    drawn = resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"), percent=5, least_words=20, seed=42)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 closest phrases of every language, of those that occur a hundred times."""
+    return collocations(read(spark, folder, "documents"), least=100, top=2000)
