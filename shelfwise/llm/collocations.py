@@ -110,28 +110,49 @@ def _word_counts(bits: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_batches(batches, "text"):
             runs = Runs(texts, _seeds(part), bits)
-            keys, n = np.unique(runs.prints(np.arange(runs.n), 1) & np.uint64((1 << FILTER_BITS) - 1), return_counts=True)
+            places, n = _places(runs.prints(np.arange(runs.n), 1))
             by_lang = pa.table({"lang": part.column("lang"), "n": runs.words.per_doc}).group_by("lang").aggregate([("n", "sum")])
             yield pa.RecordBatch.from_arrays([
-                pa.concat_arrays([pa.nulls(len(keys), pa.string()), by_lang["lang"].combine_chunks().cast(pa.string())]),
-                pa.array(np.concatenate([keys.astype(np.int64), np.zeros(by_lang.num_rows, np.int64)])),
+                pa.concat_arrays([pa.nulls(len(places), pa.string()), by_lang["lang"].combine_chunks().cast(pa.string())]),
+                pa.array(np.concatenate([places, np.zeros(by_lang.num_rows, np.int64)])),
                 pa.array(np.concatenate([n, by_lang["n_sum"].to_numpy()]).astype(np.int64))], ["lang", "key", "n"])
     return run
 
 
+def _places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the bitmap and how many of the keys have each."""
+    places, n = np.unique(keys & np.uint64((1 << FILTER_BITS) - 1), return_counts=True)
+    return places.astype(np.int64), n
+
+
+def _likely(runs: Runs, size: int, known: int, bitmap: np.ndarray) -> np.ndarray:
+    """First words of the runs of ``size`` words whose inner runs of ``known`` words (or themselves, if shorter) are all marked."""
+    known, marked = min(size, known), np.zeros(runs.n + LONGEST, bool)
+    inner, first = runs.whole(known), runs.whole(size)
+    marked[inner] = _marked(bitmap, runs.prints(inner, known))
+    for k in range(size - known + 1):
+        first = first[marked[first + k]]
+    return first
+
+
+def _pair_counts(shared, bits: int):
+    """Occurrences of pairs of likely words by place in the bitmap. These rows are narrow: most pairs are rare and end here."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in text_batches(batches, "text"):
+            runs = Runs(texts, _seeds(part), bits)
+            places, n = _places(runs.prints(_likely(runs, 2, 1, shared.value), 2))
+            yield pa.RecordBatch.from_arrays([pa.array(places.astype(np.int32)), pa.array(n.astype(np.int64))], ["key", "n"])
+    return run
+
+
 def _posted(sizes: tuple[int, ...], known: int, shared, bits: int):
-    """Runs of the given sizes whose inner runs of ``known`` words may all be frequent, counted in each batch."""
+    """Likely runs of the given sizes, counted in each batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_batches(batches, "text"):
             runs = Runs(texts, _seeds(part), bits)
             pointers = part.column("text_key").to_numpy(zero_copy_only=False)
-            likely = np.zeros(runs.n + LONGEST, bool)
-            inner = runs.whole(known)
-            likely[inner] = _marked(shared.value, runs.prints(inner, known))
             for size in sizes:
-                first = runs.whole(size)
-                for k in range(max(size - known, 0) + 1):
-                    first = first[likely[first + k]]
+                first = _likely(runs, size, known, shared.value)
                 keys, checks = runs.prints(first, size), runs.prints(first, size, _OTHER).view(np.int64)
                 order = np.argsort(keys, kind="stable")
                 keys, checks, texts_of = keys[order], checks[order], pointers[runs.words.doc[first[order]]]
@@ -193,16 +214,19 @@ def frequent_runs(rows: DataFrame, least: int, words: DataFrame, bits: int = 64)
 
     ``rows``: text, lang, seed, text_key; ``words``: occurrences by place in the bitmap.
     """
-    spark, known, found = rows.sparkSession, 1, None
-    keys = words.where(F.col("lang").isNull() & (F.col("n") >= least))
+    spark, known, found = rows.sparkSession, 2, None
+    marked = _bitmap(words.where(F.col("lang").isNull() & (F.col("n") >= least)))
+    shared = spark.sparkContext.broadcast(marked)
+    pairs = rows.mapInArrow(_pair_counts(shared, bits), "key int, n long").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    marked = marked | _bitmap(pairs.select(F.col("key").cast("long").alias("key")))
     for sizes in _PASSES:
-        shared = spark.sparkContext.broadcast(_bitmap(keys))
+        shared = spark.sparkContext.broadcast(marked)
         counted = saved(rows.mapInArrow(_posted(sizes, known, shared, bits), "size int, key long, n long, low long, high long, pointer long")
                         .groupBy("size", "key").agg(F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"), F.min("pointer").alias("pointer"))
                         .where(F.col("n") >= least), "frequent-phrases")
         found = counted if found is None else found.unionByName(counted)
         known = sizes[-1]
-        keys = counted.where(F.col("size") == known)
+        marked = _bitmap(counted.where(F.col("size") == known))
     single = found.where("low = high").select("size", "key", F.col("low").alias("check"), "n", "pointer")
     shared_keys = found.where("low <> high").select("size", "key")
     if shared_keys.isEmpty():
