@@ -74,10 +74,18 @@ def weekly_fact_rows(run: Run, delivered_before: str | None = None,
 
 
 def weekly_by_key_rows(run: Run, delivered_before: str | None = None, as_written: bool = False,
-                       keep_first_key: bool = False) -> DataFrame:
-    daily = S.daily_sales_by_key_exact(
-        run.lines(SCRIPT_REQUIRED, delivered_before=delivered_before), run.date_dim)
-    stock = W.stock_by_source_week(run.stock(), run.date_dim)
+                       keep_first_key: bool = False, from_key: int | None = None) -> DataFrame:
+    """Script-style weekly rows; with ``from_key`` only of source weeks that have a date key from it on.
+
+    Those weeks are read with all their keys, so that their sums are whole.
+    """
+    lines, counts = run.lines(SCRIPT_REQUIRED, delivered_before=delivered_before), run.stock()
+    if from_key is not None:
+        weeks = run.date_dim.where(F.col("d_date_sk") >= from_key).select("yr_num", "wk_num").distinct()
+        keys = run.date_dim.join(F.broadcast(weeks), ["yr_num", "wk_num"], "left_semi")
+        lines, counts = recent_lines(lines, keys), recent_lines(counts, keys, "inv_date_sk")
+    daily = S.daily_sales_by_key_exact(lines, run.date_dim)
+    stock = W.stock_by_source_week(counts, run.date_dim)
     return W.weekly_fact_by_key(W.weekly_sales_by_source_week(daily), run.sundays, stock,
                                 as_written=as_written, keep_first_key=keep_first_key)
 
@@ -193,7 +201,7 @@ def load_weekly_by_key(run: Run, target: str):
     Groups qualify when their smallest daily date key is at least the mark.
     """
     mark = high_water_mark(run.spark, target, "sold_wk_sk", 0)
-    batch = (weekly_by_key_rows(run, keep_first_key=True)
+    batch = (weekly_by_key_rows(run, keep_first_key=True, from_key=mark)
              .where(F.col("first_sold_date_sk") >= F.lit(mark))
              .drop("first_sold_date_sk"))
     replace_from(run.spark, target, batch, "sold_wk_sk", mark, ["sold_yr_num"])
@@ -212,12 +220,16 @@ def publish_weekly(spark: SparkSession, mart: str, weekly: DataFrame, run_date=N
 def daily_sales_fact_incremental(spark: SparkSession, raw_dir: str, as_of: _dt.date | None = None) -> DataFrame:
     """Daily incremental load applied to the fact built from the earlier deliveries."""
     run = Run(spark, raw_dir, "daily_sales_fact_incremental", as_of=as_of)
-    target = run.path("daily_sales_fact")
+    return daily_in_two_loads(run, run.path("daily_sales_fact")).select(*DAILY_FACT_COLUMNS)
+
+
+def daily_in_two_loads(run: Run, target: str) -> DataFrame:
+    """Write the daily fact of the earlier deliveries to ``target``, then load the rest into it."""
     prior = with_month(daily_fact_rows(run, PRIOR_LOAD_CUTOFF)
                        .withColumn("update_time", run.run_date()), "calendar_dt")
     write_table(prior, target, ["month"])
     load_daily(run, target)
-    return read_back(spark, target, prior.schema, DAILY_FACT_COLUMNS)
+    return read_back(run.spark, target, prior.schema, prior.columns)
 
 
 def daily_sales_by_key_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -234,11 +246,15 @@ def daily_sales_by_key_incremental(spark: SparkSession, raw_dir: str) -> DataFra
 def weekly_sales_inventory_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Weekly incremental load applied to the fact built from the earlier deliveries."""
     run = Run(spark, raw_dir, "weekly_sales_inventory_incremental")
-    target = run.path("weekly_sales_inventory_fact")
+    return weekly_in_two_loads(run, run.path("weekly_sales_inventory_fact")).select(*W.WEEKLY_COLUMNS)
+
+
+def weekly_in_two_loads(run: Run, target: str) -> DataFrame:
+    """Write the weekly fact of the earlier deliveries to ``target``, then load the rest into it."""
     prior = with_month(weekly_fact_rows(run, PRIOR_LOAD_CUTOFF), "calendar_dt")
     write_table(prior, target, ["month"])
     load_weekly(run, target)
-    return read_back(spark, target, prior.schema, W.WEEKLY_COLUMNS)
+    return read_back(run.spark, target, prior.schema, prior.columns)
 
 
 def weekly_fact_by_key_incremental(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -189,6 +189,28 @@ def replace_from(spark: SparkSession, path: str, batch: DataFrame, col: str, mar
         remove_own_folder(spark, own)
 
 
+def replace_values(spark: SparkSession, path: str, rows: DataFrame, col: str, values: Sequence,
+                   partition_by: Sequence[str]) -> None:
+    """Replace all target rows whose ``col`` is one of ``values`` by ``rows``, which have no other value there.
+
+    Only partitions that hold such values are rewritten. ``rows`` may be computed from the target. If a
+    partition would end up empty, the table is rewritten whole, as dynamic overwrite cannot empty one.
+    """
+    target = spark.read.parquet(path)
+    replaced = F.coalesce(F.col(col).isin(list(values)), F.lit(False))
+    staging_rows = _staging_path(path) + "-rows"
+    write_table(rows.select(*target.columns), staging_rows)
+    rows = spark.read.schema(target.schema).parquet(staging_rows)
+    touched = _touched(target.where(replaced), partition_by).unionByName(_touched(rows, partition_by)).distinct()
+    new = _in_partitions(target, touched, partition_by).where(~replaced).unionByName(rows)
+    emptied = touched.join(_touched(new, partition_by), [touched[c].eqNullSafe(new[c]) for c in partition_by], "left_anti")
+    if emptied.isEmpty():
+        _overwrite_partitions(new, path, partition_by)
+    else:
+        replace_table(spark, target.where(~replaced).unionByName(rows), path, partition_by)
+    remove_own_folder(spark, staging_rows)
+
+
 def append_distinct(spark: SparkSession, path: str, batch: DataFrame) -> None:
     """Remove duplicates within the batch, then append it by column name."""
     target_cols = spark.read.parquet(path).columns if path_exists(spark, path) else batch.columns
