@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.operators import reports as R
 from shelfwise.operators import sales as S
 from shelfwise.operators import stock as K
 from shelfwise.operators import weekly as W
+from shelfwise.operators.forecast import weekly_forecast
 from shelfwise.plans.context import Run
 from shelfwise.plans.facts import weekly_fact_rows
 
@@ -103,3 +107,15 @@ def warehouse_weekly_cover(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Days of stock cover per warehouse and ISO week, from closing stock and the week's sales."""
     run = Run(spark, raw_dir, "warehouse_weekly_cover")
     return K.warehouse_cover(_dated_lines(run), K.closing_by_warehouse(_closing(run)))
+
+
+#: The last week that the demand forecast knows by default.
+FORECAST_FROM = _dt.date(2025, 5, 25)
+
+
+def weekly_demand_forecast(spark: SparkSession, raw_dir: str, last_week: _dt.date = FORECAST_FROM, horizon: int = 4) -> DataFrame:
+    """Forecast quantity of every item for the four weeks after ``last_week`` (a Sunday), beside what was sold."""
+    weeks = K.item_week_sales(_dated_lines(Run(spark, raw_dir, "weekly_demand_forecast"))).select("item_sk", "week_end_dt", "sum_qty_wk")
+    later = weeks.where(F.col("week_end_dt") > F.lit(last_week))
+    return (weekly_forecast(weeks, last_week, horizon).join(later, ["item_sk", "week_end_dt"], "left")
+            .select("item_sk", "week_end_dt", F.coalesce("sum_qty_wk", F.lit(0)).cast("bigint").alias("actual_qty"), "forecast_qty"))
