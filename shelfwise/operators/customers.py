@@ -299,6 +299,23 @@ def change_counts(extracts: DataFrame, tracked: Sequence[str] = SNAPSHOT_TRACKED
                     "unchanged_customers")])
 
 
+def versions_per_key(history: DataFrame, times: Sequence) -> DataFrame:
+    """After each extract, how many customers have how many versions so far.
+
+    One pass over the history: a customer's nth version moves them from n - 1 to n versions when it starts. These
+    moves are summed by time, and the sums up to each extract are the distribution after it. ``times`` are those of the extracts.
+    """
+    nth = F.row_number().over(Window.partitionBy(KEY).orderBy("start_date"))
+    moves = history.select("start_date", nth.alias("n")).groupBy("start_date", "n").agg(F.count("*").alias("moved"))
+    listed = F.array(*(F.lit(t.isoformat(sep=" ")) for t in times)).cast("array<timestamp_ntz>")
+    steps = moves.select("start_date", F.explode(F.array(
+        F.struct(F.col("n").alias("versions"), F.col("moved").alias("change")),
+        F.struct((F.col("n") - 1).alias("versions"), (-F.col("moved")).alias("change")))).alias("s")).where("s.versions > 0")
+    later = steps.select(F.explode(F.filter(listed, lambda t: t >= F.col("start_date"))).alias("extracted_at"), "s.versions", "s.change")
+    return (later.groupBy("extracted_at", F.col("versions").cast("bigint").alias("versions"))
+            .agg(F.sum("change").cast("bigint").alias("customers")).where("customers > 0"))
+
+
 def scd2_all_columns(history: DataFrame, batch: DataFrame, valid_from: Column,
                      as_written: bool = False) -> DataFrame:
     """One extract applied to a history versioned on every column.

@@ -23,7 +23,7 @@ from shelfwise.operators import customers as C
 from shelfwise.operators import sales as S
 from shelfwise.operators.staging import stage_customer
 from shelfwise.plans.context import Run, read_back
-from shelfwise.sources.tables import high_water_mark, path_exists, since, upsert, write_table
+from shelfwise.sources.tables import high_water_mark, path_exists, since, upsert, write_table, write_with_parts
 
 Step = Callable[[DataFrame, DataFrame, Column], DataFrame]
 
@@ -252,7 +252,7 @@ def customer_mart_incremental(spark: SparkSession, raw_dir: str, prior_extracts:
     lk = lookups(run)
     prior = C.customer_mart(C.customer_profile(hist.as_of(min(prior_extracts, hist.steps)), *lk))
     target = run.path("dim_customer")
-    write_table(prior, target)
+    write_with_parts(prior, target, "customer_natural_key")
     new_rows = C.customer_mart(C.customer_profile(hist.as_of(), *lk))
     load_customer_mart(spark, target, new_rows)
     return read_back(spark, target, prior.schema, C.MART_COLUMNS)
@@ -264,6 +264,12 @@ def customer_change_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return C.change_counts(stage_customer(run.raw.customer_extract))
 
 
+def customer_versions_per_key(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Distribution of history versions per customer after each extract."""
+    extracts = stage_customer(Run(spark, raw_dir, "customer_versions_per_key").raw.customer_extract)
+    return C.versions_per_key(C.versions_from_extracts(extracts), extract_times(extracts))
+
+
 def weekly_sales_by_state_at_sale(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Weekly sales by the billing customer's state on the sale date (history as-of join).
 

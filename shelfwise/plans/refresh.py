@@ -19,7 +19,7 @@ from shelfwise.plans import customers as CJ
 from shelfwise.plans import facts as FJ
 from shelfwise.plans.context import Run, with_month
 from shelfwise.plans.quality import latest_extract
-from shelfwise.sources.tables import path_exists, write_table
+from shelfwise.sources.tables import path_exists, write_table, write_with_parts
 
 
 def declared_checks() -> list[Q.Check]:
@@ -120,7 +120,7 @@ def refresh(spark: SparkSession, raw_dir: str, root: str, as_of=None) -> DataFra
     if _is_table(spark, customer_mart):
         CJ.load_customer_mart(spark, customer_mart, new_rows)
     else:
-        write_table(new_rows, customer_mart)
+        write_with_parts(new_rows, customer_mart, "customer_natural_key")
     return Q.failure_counts(_tables(spark, run, root, history), declared_checks())
 
 

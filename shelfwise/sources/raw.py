@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwise.sources.tables import path_exists
+
 # The raw tables the warehouse loads, in load order.
 RAW_TABLES = (
     "catalog_sales",
@@ -46,21 +46,15 @@ CUSTOMER_COLUMNS = (
 )
 
 
-def raw_path(root: str, name: str) -> str:
-    """Location of raw table ``name`` under ``root``: ``name.parquet`` if present, else ``name``."""
-    root = root.rstrip("/")
-    candidate = f"{root}/{name}.parquet"
-    if "://" in root and not root.startswith("file:"):
-        return candidate
-    local = candidate[len("file:"):] if candidate.startswith("file:") else candidate
-    if os.path.exists(local):
-        return candidate
-    return f"{root}/{name}"
+def raw_path(spark: SparkSession, root: str, name: str) -> str:
+    """Location of raw table ``name`` under ``root``, on any file system: ``name.parquet`` if present, else ``name``."""
+    candidate = f"{root.rstrip('/')}/{name}.parquet"
+    return candidate if path_exists(spark, candidate) else candidate.removesuffix(".parquet")
 
 
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one raw table. Projections and filters applied later reach the Parquet scan."""
-    return spark.read.parquet(raw_path(root, name))
+    return spark.read.parquet(raw_path(spark, root, name))
 
 
 class RawLayer:

@@ -17,6 +17,7 @@ Working folders live under the shared folder that the cluster names in
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -59,6 +60,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def written_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the completely written tables in a folder, none if it is missing."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    return sorted(n for n in names if path_exists(spark, f"{path}/{n}/_SUCCESS"))
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a staging folder that this module created in the same run."""
     jvm = spark.sparkContext._jvm
@@ -231,17 +241,37 @@ def since(df: DataFrame, col: str, mark, inclusive: bool = True) -> DataFrame:
     return df.where(F.col(col) >= m if inclusive else F.col(col) > m)
 
 
+#: Partition column of tables that are divided by a hash of their key; its name says into how many parts.
+_PART = re.compile(r"key_part_of_(\d+)")
+
+
+def _with_part(df: DataFrame, key: str, column: str) -> DataFrame:
+    return df.withColumn(column, F.pmod(F.xxhash64(key), F.lit(int(_PART.fullmatch(column)[1]))).cast("int"))
+
+
+def write_with_parts(df: DataFrame, path: str, key: str, parts: int = 64) -> None:
+    """Create or replace a table divided into ``parts`` by a hash of its key, so that upserts rewrite few of them."""
+    column = f"key_part_of_{parts}"
+    write_table(_with_part(df, key, column), path, [column])
+
+
 def upsert(spark: SparkSession, path: str, batch: DataFrame, key: str) -> None:
-    """Update rows whose key is in ``batch`` and insert the rest; batch keys must be unique."""
+    """Update rows whose key is in ``batch`` and insert the rest; batch keys must be unique.
+
+    Of a table made by ``write_with_parts`` only the parts that hold a key of the batch are rewritten; any other is rewritten whole.
+    """
+    target = spark.read.parquet(path)
+    part = next((c for c in target.columns if _PART.fullmatch(c)), None)
     staging = _staging_path(path) + "-batch"
-    write_table(batch, staging)
+    write_table(_with_part(batch, key, part) if part else batch, staging)
     batch = spark.read.parquet(staging)
-    dupes = batch.groupBy(key).count().where("count > 1").limit(1).count()
-    if dupes:
+    if not batch.groupBy(key).count().where("count > 1").isEmpty():
         remove_own_folder(spark, staging)
         raise ValueError(f"upsert batch holds repeated values of {key}")
-    target = spark.read.parquet(path)
-    rows = target.join(batch.select(key), on=key, how="left_anti").unionByName(
-        batch.select(*target.columns))
-    replace_table(spark, rows, path)
+    old = target if part is None else target.where(F.col(part).isin([r[0] for r in batch.select(part).distinct().collect()]))
+    rows = old.join(batch.select(key), on=key, how="left_anti").select(*target.columns).unionByName(batch.select(*target.columns))
+    if part is None:
+        replace_table(spark, rows, path)
+    else:
+        _overwrite_partitions(rows, path, [part])
     remove_own_folder(spark, staging)

@@ -16,9 +16,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shelfwise.operators import customers as C
 from shelfwise.plans.customers import History, apply_extracts
+from shelfwise.sources.raw import CUSTOMER_COLUMNS
 
 
 def _sink(target: str, tracked):
@@ -37,6 +39,13 @@ def start(spark: SparkSession, landing: str, schema, target: str, checkpoint: st
     return writer.start()
 
 
+def _schema() -> str:
+    """Columns of the history: keys and parts of the birth date are numbers, the rest is text."""
+    numbers = ("c_birth_day", "c_birth_month", "c_birth_year")
+    return ", ".join([*(f"{c} {'bigint' if c.endswith('_sk') or c in numbers else 'string'}" for c in CUSTOMER_COLUMNS),
+                      "start_date timestamp_ntz", "end_date timestamp_ntz"])
+
+
 def current(spark: SparkSession, target: str) -> DataFrame:
-    """The history after every extract applied so far."""
-    return History.open(spark, target, None).as_of()
+    """The history after every extract applied so far, empty before the first one."""
+    return History.open(spark, target, StructType.fromDDL(_schema())).as_of()

@@ -66,3 +66,13 @@ def test_replace_table_from_itself(spark, scratch):
     T.write_table(spark.createDataFrame([(1, "a", 1, "x")], SCHEMA), path)
     T.replace_table(spark, spark.read.parquet(path).withColumn("v", F.col("v") + 1), path)
     assert _rows(spark, path) == [(1, "a", 2, "x")]
+
+
+def test_upsert_rewrites_only_the_parts_it_touches(spark, scratch):
+    path = f"{scratch}/t"
+    T.write_with_parts(spark.createDataFrame([(i, "a", i, "x") for i in range(200)], SCHEMA), path, "k", parts=16)
+    before = set(spark.read.parquet(path).inputFiles())
+    T.upsert(spark, path, spark.createDataFrame([(7, "b", 70, "y"), (1000, "c", 1, "z")], SCHEMA), "k")
+    after = set(spark.read.parquet(path).inputFiles())
+    assert len(before) == 16 and len(before - after) in (1, 2) and len(after - before) in (1, 2)
+    assert _rows(spark, path) == _sorted([(i, "a", i, "x") for i in range(200) if i != 7] + [(7, "b", 70, "y"), (1000, "c", 1, "z")])
