@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import cache
 from statistics import NormalDist
 from zlib import crc32
 
@@ -21,13 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.llm.storage import saved
-from shelfwise.llm.tokens import map_texts, mix
+from shelfwise.llm.tokens import held, map_texts, mix
 
 DIMENSIONS, BITS = 3, 10
 #: Tokens in one stretch of the curve, which one task lays out in order.
 STRETCH = 2_000_000
-#: Chunks that a worker remembers, about 150 MB.
-_CACHED = 750_000
+#: Bytes of chunks that a worker remembers; each counts as its characters and about 200 for the rest.
+_CACHED, _EACH = 60_000_000, 200
 #: Letters with ASCII signs after them. Apostrophes are left out, as tokenizers know contractions.
 _SIGNED = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
 #: Words that are encoded as one text.
@@ -49,6 +48,7 @@ class ChunkEncoder:
         self.end = np.array([end], self.kind).tobytes()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.size = 0
         whole, parts = self._encode([" A  b\nc. \n"])[0], self._encode(["a", "b", "c."])
         self.by_chunk = whole == b"".join(parts)
         signed, *apart = self._encode(["ab.,", "ab", ".,"])
@@ -81,8 +81,12 @@ class ChunkEncoder:
         return low.replace("\n", " ").split(" ")
 
     def _learn(self, new: set[str]) -> None:
-        """Remember the ids of new chunks. Words that signs follow are encoded apart from them where the tokenizer does so too."""
-        signed = {c: m.groups() for c in new if (m := _SIGNED.fullmatch(c))} if self.signs_apart else {}
+        """Remember the ids of new chunks.
+
+        Words that signs follow are encoded apart from them where the tokenizer does so too: not if the word in lower case has marks, as that
+        of a capital I with a dot, which a sign after them joins.
+        """
+        signed = {c: m.groups() for c in new if (m := _SIGNED.fullmatch(c)) and m[1].lower().isalpha()} if self.signs_apart else {}
         plain = new.difference(signed).union(*signed.values()).difference(self.known)
         words = [c for c in plain if c.isalpha()]
         others = list(plain.difference(words))
@@ -94,19 +98,16 @@ class ChunkEncoder:
         """The ids of each text and the end token, as little-endian bytes."""
         if not self.by_chunk:
             return [ids + self.end for ids in self._encode(texts)]
-        if len(self.known) > _CACHED:
+        if self.size > _CACHED:
             self.known.clear()
+            self.size = 0
         chunks = [self._chunks(t) for t in texts]
-        self._learn(set().union(*chunks).difference(self.known))
+        new = set().union(*chunks).difference(self.known)
+        self.size += sum(map(len, new)) + _EACH * len(new)
+        self._learn(new)
         return [b"".join([*map(self.known.__getitem__, c), self.end]) for c in chunks]
 
 
-@cache
-def chunk_encoder(definition: str, end: int) -> ChunkEncoder:
-    """One encoder for all tasks of a worker process, so that what it remembers serves the next task too."""
-    return ChunkEncoder(definition, end)
-
-
 def hilbert_index(points: np.ndarray, bits: int) -> np.ndarray:
     """Place along the Hilbert curve of integer points [n, dimensions] below 2**bits."""
     x = points.T.astype(np.int64).copy()
@@ -133,17 +134,18 @@ def hilbert_index(points: np.ndarray, bits: int) -> np.ndarray:
 
 def _encoded(definition: str, end: int):
     def prepare():
-        encode = chunk_encoder(definition, end)
+        encode = held(("tokens", definition, end), lambda: ChunkEncoder(definition, end))
         size = max(encode.tokenizer.get_vocab_size(), end + 1)
-        # token by dimension: a fixed random direction for each hashed token
-        signs = (mix(np.arange(size * DIMENSIONS, dtype=np.uint64)) >> np.uint64(40)).astype(np.float32).reshape(size, -1) / (1 << 23) - 1
+        # dimension by token: a fixed random direction for each hashed token
+        signs = (mix(np.arange(size * DIMENSIONS, dtype=np.uint64)) >> np.uint64(40)).astype(np.float32).reshape(-1, size) / (1 << 23) - 1
 
         def make(texts: list[str]) -> list:
             ids = encode(texts)
             flat = np.frombuffer(b"".join(ids), encode.kind)
             counts = np.array([len(x) for x in ids]) // encode.kind.itemsize
-            sums = np.add.reduceat(signs[flat], np.cumsum(counts) - counts) if len(texts) else np.zeros((0, DIMENSIONS))
-            return [pa.array(ids, pa.binary()), counts, *(sums / counts[:, None]).astype(np.float64).T]
+            begin = np.cumsum(counts) - counts
+            sums = [np.add.reduceat(axis[flat], begin, dtype=np.float64) if len(texts) else np.zeros(0) for axis in signs]
+            return [pa.array(ids, pa.binary()), counts, *(x / counts for x in sums)]
         return make
     return prepare
 
@@ -176,14 +178,15 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
     keyed = tokens.withColumn("curve", F.shiftleft(place(*axes), 20) + low)
     stretches = max(1, min(10_000, (facts["n"] or 0) // STRETCH))
     shares = [k / stretches for k in range(1, stretches)]
-    bounds = np.array(keyed.agg(F.percentile_approx("curve", shares, 100 * stretches)).first()[0] or [] if shares else [], np.int64)
+    places = saved(keyed.select("curve", "n"), "places")
+    bounds = np.array(places.agg(F.percentile_approx("curve", shares, 100 * stretches)).first()[0] or [] if shares else [], np.int64)
 
     @F.pandas_udf(T.IntegerType())
     def stretch(curve: pd.Series) -> pd.Series:
         return pd.Series(np.searchsorted(bounds, curve.to_numpy()).astype(np.int32))
 
     keyed = keyed.withColumn("stretch", stretch("curve"))
-    sums = {r["stretch"]: r["n"] for r in keyed.groupBy("stretch").agg(F.sum("n").alias("n")).collect()}
+    sums = {r["stretch"]: r["n"] for r in places.groupBy(stretch("curve").alias("stretch")).agg(F.sum("n").alias("n")).collect()}
     begin = np.concatenate([[0], np.cumsum([sums.get(k, 0) for k in range(stretches)])])
 
     id_type = dict(rows.dtypes)["doc_id"]

@@ -122,12 +122,24 @@ def text_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tup
             start = end
 
 
+_held: dict = {}
+_asked: set = set()
+
+
+def held(key: tuple, make: Callable[[], object]) -> object:
+    """An object that a worker process keeps for later tasks, until one begins that doesn't ask for it."""
+    _asked.add(key)
+    if key not in _held:
+        _held[key] = make()
+    return _held[key]
+
+
 def map_texts(docs: DataFrame, text: str, results: str, prepare: Callable[[], Callable[[list[str]], list]],
               keep: Sequence[str] | None = None) -> DataFrame:
     """Add columns that a vectorised function makes from the texts.
 
     ``results`` declares them ("name type, ..."); ``prepare`` runs once in each task and returns the
-    function from a list of texts to one array for each result. An input column that has the name of a
+    function from a list of texts to one array for each result; what it gets from ``held`` stays for later tasks. An input column that has the name of a
     result is replaced. ``keep`` names the input columns to return (all by default).
     """
     added = T.StructType.fromDDL(results)
@@ -137,7 +149,10 @@ def map_texts(docs: DataFrame, text: str, results: str, prepare: Callable[[], Ca
     types = to_arrow_schema(added).types
 
     def run(batches):
+        _asked.clear()
         make = prepare()
+        for other in _held.keys() - _asked:
+            del _held[other]
         for part, texts in text_batches(batches, "__text"):
             made = [a if isinstance(a, pa.Array) else pa.array(a, t) for a, t in zip(make(texts), types, strict=True)]
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], [*part.schema.names[:-1], *added.names])
