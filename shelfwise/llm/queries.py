@@ -21,7 +21,7 @@ from shelfwise.llm.packing import ids_checksum, pack_documents
 from shelfwise.llm.pages import extract_main_text
 from shelfwise.llm.resampling import resample
 from shelfwise.llm.secrets import scan_secrets
-from shelfwise.llm.sentencepieces import decode_pieces, encode_pieces
+from shelfwise.llm.sentencepieces import encode_and_verify
 from shelfwise.llm.toxicity import fit_toxicity, score_toxicity
 from shelfwise.sources.tables import new_run_dir
 
@@ -51,9 +51,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document and whether they decode to its text."""
     model = tokenizer_file("piece_bpe_32k.model")
-    encoded = encode_pieces(read(spark, folder, "documents").select("doc_id", "text"), model)
-    return decode_pieces(encoded, model).select(
-        "doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    encoded = encode_and_verify(read(spark, folder, "documents").select("doc_id", "text"), model)
+    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", "round_trip")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,19 +10,19 @@ import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shelfwise.llm.tokens import map_texts
+from shelfwise.llm.tokens import held, map_texts
 
 BLANK = "▁"
 #: Piece types of the model file.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
-_REMEMBERED = 1_000_000
+#: Chunks that a worker remembers, about 60 MB.
+_REMEMBERED = 250_000
 
 
 def _fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -85,8 +85,11 @@ class PieceCodec:
         ids = {p: i for i, (p, _, _) in enumerate(model.pieces)}
         unknown = next(i for i, p in enumerate(model.pieces) if p[2] == UNKNOWN)
         by_bytes = any(kind == BYTE for _, _, kind in model.pieces)
+        self.unknown, self.by_byte = unknown, None
         if model.kind == UNIGRAM:
-            rebuilt = models.Unigram([(p, s) for p, s, _ in model.pieces], unknown, by_bytes)
+            # texts never match pieces of other kinds, so these get names that no text has; bytes are filled in afterwards
+            rebuilt = models.Unigram([(p if kind in (NORMAL, USER_DEFINED) else f"\0{i}", s) for i, (p, s, kind) in enumerate(model.pieces)], unknown, False)
+            self.by_byte = {int(p[3:5], 16): i for i, (p, _, kind) in enumerate(model.pieces) if kind == BYTE} or None
         else:
             usable = {p: (-s, i) for i, (p, s, kind) in enumerate(model.pieces) if kind in (NORMAL, USER_DEFINED)}
             merges = [(p[:k], p[k:]) for p in sorted(usable, key=usable.get) for k in range(1, len(p)) if p[:k] in usable and p[k:] in usable]
@@ -114,9 +117,19 @@ class PieceCodec:
         chunks = [self.chunk.findall(self._normal(t)) for t in texts]
         new = list(set().union(*chunks).difference(self.known))
         made = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((c, np.array(e.ids, "<i4").tobytes()) for c, e in zip(new, made, strict=True))
+        self.known.update((c, np.array(self._with_bytes(c, e.ids), "<i4").tobytes()) for c, e in zip(new, made, strict=True))
         return [b"".join(map(self.known.__getitem__, c)) for c in chunks]
 
+    def _with_bytes(self, chunk: str, ids: list[int]) -> list[int]:
+        """The ids with unknown characters as their bytes, if a unigram model has those."""
+        if not self.by_byte or self.unknown not in ids:
+            return ids
+        found = self.tokenizer.encode(chunk, add_special_tokens=False)
+        out = []
+        for i, (start, end) in zip(found.ids, found.offsets, strict=True):
+            out += [self.by_byte[b] for b in chunk[start:end].encode()] if i == self.unknown else [i]
+        return out
+
     def decode(self, ids: list[bytes]) -> list[str]:
         """Texts of ids; the blank put before the first word is taken off again."""
         out = []
@@ -126,10 +139,9 @@ class PieceCodec:
         return out
 
 
-@cache
 def codec(data: bytes) -> PieceCodec:
-    """One codec for all tasks of a worker process."""
-    return PieceCodec(data)
+    """One codec for all tasks of a worker process that use this model."""
+    return held(("pieces", data), lambda: PieceCodec(data))
 
 
 def differences(data: bytes, texts: list[str]) -> list[str]:
@@ -141,6 +153,11 @@ def differences(data: bytes, texts: list[str]) -> list[str]:
     return [t for t, a, b in zip(texts, theirs, ours, strict=True) if np.array(a, "<i4").tobytes() != b]
 
 
+def _id_lists(rows: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0, *(len(r) // 4 for r in rows)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), "<i4")))
+
+
 def encode_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     """Add ``piece_ids`` (array of int) to every document; NULL and empty texts have none.
 
@@ -148,12 +165,27 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFram
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def make(texts: list[str]) -> list:
-        rows = codec(shared.value).encode(texts)
-        ends = np.cumsum([0, *(len(r) // 4 for r in rows)]).astype(np.int32)
-        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(rows), "<i4")))]
+    def prepare():
+        own = codec(shared.value)
+        return lambda texts: [_id_lists(own.encode(texts))]
+    return map_texts(docs, text, "piece_ids array<int>", prepare)
+
+
+def encode_and_verify(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
+    """Add ``piece_ids`` and ``round_trip``, whether they decode to the text again, in one pass.
+
+    NULL counts as an empty text, which has no pieces and comes back. Input columns of these names are replaced.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def prepare():
+        own = codec(shared.value)
 
-    return map_texts(docs, text, "piece_ids array<int>", lambda: make)
+        def make(texts: list[str]) -> list:
+            ids = own.encode(texts)
+            return [_id_lists(ids), [a == b for a, b in zip(own.decode(ids), texts, strict=True)]]
+        return make
+    return map_texts(docs, text, "piece_ids array<int>, round_trip boolean", prepare)
 
 
 def decode_pieces(docs: DataFrame, model: bytes, ids: str = "piece_ids", into: str = "decoded") -> DataFrame:
