@@ -16,7 +16,8 @@ START, END = "<|im_start|>", "<|im_end|>"
 
 def _turns(name: str) -> Column:
     def clean(text: Column) -> Column:
-        return F.regexp_replace(F.coalesce(text, F.lit("")), r"<\|(im_start|im_end)\|>", "$1")
+        # every mark begins like this, and no new one can form
+        return F.replace(F.coalesce(text, F.lit("")), F.lit("<|"), F.lit("< |"))
     return F.transform(F.coalesce(F.col(f"`{name}`"), F.array().cast(TURNS)), lambda t: F.struct(
         F.coalesce(clean(t["role"]), F.lit("")).alias("role"), clean(t["text"]).alias("text"))).cast(TURNS)
 
@@ -43,8 +44,8 @@ def format_preferences(pairs: DataFrame, chosen: str = "chosen", rejected: str =
     """Add the shared prompt and both completions of pairs of conversations (arrays of role and text).
 
     Adds ``prompt_turns``, ``prompt``, ``chosen_completion``, ``chosen_mask``, ``rejected_completion`` and
-    ``rejected_mask``; a mask lists the parts (start, end) of its completion that count in the loss. The chat
-    format's own marks are taken out of turns. A NULL conversation has no turns, a NULL role or text is empty. Equal
+    ``rejected_mask``; a mask lists the parts (start, end) of its completion that count in the loss. A blank
+    breaks every ``<|`` in turns, so that no turn can hold the format's own marks. A NULL conversation has no turns, a NULL role or text is empty. Equal
     conversations are all prompt, with empty completions. Input columns of the added names are replaced.
     """
     differs = F.filter(F.sequence(F.lit(0), F.greatest(F.size("__c"), F.size("__r"))),
