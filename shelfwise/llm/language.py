@@ -131,7 +131,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", m
                   max_chars: int = 20_000) -> LanguageModel:
     """Learn from about ``max_rows`` texts, the same number of each language if there are as many.
 
-    They are drawn by a hash of the text from those of up to ``max_chars``, which bounds what reaches the
+    They are drawn by a hash of the text from those of up to ``max_chars``, and copies of a text are drawn once, which bounds what reaches the
     driver. Rows without text or language are left out.
     """
     rows = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang")).where(
@@ -140,7 +140,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", m
     if not counts:
         return LanguageModel.fit([], [])
     rates = F.create_map(*(F.lit(x) for k, n in counts.items() for x in (k, min(1.0, max_rows / len(counts) / n))))
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003 < rates[F.col("lang")]).toPandas()
+    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003 < rates[F.col("lang")]).distinct().toPandas()
     return LanguageModel.fit(drawn["text"].tolist(), drawn["lang"].tolist())
 
 
