@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.storage import saved
+from shelfwise.llm.storage import discard, saved
 from shelfwise.llm.tokens import Words, map_texts, mix, spaced_words
 
 #: At a similarity of 0.8, two documents share no triple with probability 4e-8, and under 3 with 6e-6.
@@ -84,7 +84,9 @@ def _front(shingles: np.ndarray, docs: np.ndarray, sizes: np.ndarray, common: tu
     order = np.lexsort((shingles, often, docs))
     rest = np.cumsum(sizes)[docs] - np.arange(len(docs))
     first = rest * 100 >= sizes[docs] * percent
-    return _lists(shingles[order][first], np.bincount(docs[first], minlength=len(sizes)))
+    # half of each hash will do: chance matches are told apart on the full sets
+    ends = np.concatenate([[0], np.cumsum(np.bincount(docs[first], minlength=len(sizes)))]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array((shingles[order][first] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
 
 
 def _common_shingles(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -188,12 +190,14 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     spark = docs.sparkSession
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     common = spark.sparkContext.broadcast(_common_shingles(rows, shingle))
-    made = saved(map_texts(rows.withColumn("text_key", F.xxhash64("text")), "text",
-                           "n_shingles long, set_id binary, keys array<long>, front array<long>, parities array<long>",
+    wide = saved(map_texts(rows.withColumn("text_key", F.xxhash64("text")), "text",
+                           "n_shingles long, set_id binary, keys array<long>, front array<int>, parities array<long>",
                            lambda: _signatures(shingle, percent, common.value), keep=["doc_id", "text_key"]), "signatures")
-    sets = made.where("n_shingles > 0")
     # copies with the same set are one member from here on
-    single = saved(sets.groupBy("set_id").agg(F.first("n_shingles").alias("n"), *(F.first(c).alias(c) for c in ("keys", "front", "parities"))), "single")
+    single = saved(wide.where("n_shingles > 0").groupBy("set_id").agg(F.first("n_shingles").alias("n"), *(F.first(c).alias(c) for c in ("keys", "front", "parities"))), "single")
+    made = saved(wide.select("doc_id", "text_key", "n_shingles", "set_id"), "set-names")
+    discard(wide)
+    sets = made.where("n_shingles > 0")
     posted = single.select("set_id", "n", F.explode("keys").alias("key"))
     shared = saved(posted.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "postings")
     members = saved(posted.join(shared, "key").groupBy("set_id", "n")
@@ -209,9 +213,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                           .dropDuplicates(["set_id"]), "sets")
         a, b = (full_sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"s_{x}")) for x in "ab")
         both = F.size(F.array_intersect("s_a", "s_b"))
-        return saved(pairs.join(a, "a").join(b, "b").select("a", "b", "n_a", "n_b", both.alias("both"))
+        links = saved(pairs.join(a, "a").join(b, "b").select("a", "b", "n_a", "n_b", both.alias("both"))
                      .where(F.col("both") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("both")) * percent)
                      .select("a", "b"), "near-links")
+        discard(full_sets, pairs)
+        return links
 
     links = confirmed(_near_leaders(members).where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent))
     groups = connected_components(links)
