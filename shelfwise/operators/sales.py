@@ -79,3 +79,17 @@ def daily_sales_by_key(lines: DataFrame, date_dim: DataFrame) -> DataFrame:
     d = daily_sales_by_key_exact(lines, date_dim)
     return (d.withColumn("daily_sales_amt", F.col("daily_sales_amt").cast("double"))
              .withColumn("daily_net_profit", F.col("daily_net_profit").cast("double")))
+
+
+def sales_by_customer(dated_lines: DataFrame) -> DataFrame:
+    """Orders, lines, sums and first and last sale of every billed customer; lines without one form a group.
+
+    ``dated_lines``: staged lines with their channel, undated ones included. Lines are added up by order first, so that orders are counted
+    without gathering a hot customer's.
+    """
+    orders = dated_lines.groupBy("bill_customer_sk", "channel", "order_number").agg(
+        F.count("*").alias("lines"), F.sum("quantity").alias("quantity"), F.sum("sales_amt").alias("sales_amt"),
+        F.sum("net_profit").alias("net_profit"), F.min("calendar_dt").alias("first"), F.max("calendar_dt").alias("last"))
+    return orders.groupBy(F.col("bill_customer_sk").alias("customer_sk")).agg(
+        F.count("*").alias("orders"), F.sum("lines").alias("lines"), F.sum("quantity").cast("bigint").alias("quantity"), money_sum("sales_amt").alias("sales_amt"),
+        money_sum("net_profit").alias("net_profit"), F.min("first").alias("first_sale_dt"), F.max("last").alias("last_sale_dt"))

@@ -116,3 +116,39 @@ def warehouse_cover(dated_lines: DataFrame, closing_warehouses: DataFrame) -> Da
     qty = F.coalesce(F.col("_sold"), F.lit(0)).cast("bigint")
     return j.select("warehouse_sk", "week_end_dt", closing.alias("closing_qty"), qty.alias("sum_qty_wk"),
                     F.when(qty > 0, ratio6(closing * 7, qty)).alias("days_of_cover"))
+
+
+def idle_stock(closing: DataFrame, dated_lines: DataFrame, items: DataFrame) -> DataFrame:
+    """Stock on hand by each pair's latest count, with its value and the days since it last sold.
+
+    ``closing``: output of ``closing_inventory``; ``dated_lines``: staged lines with their dates. Days count up to the latest
+    stock count of all; a pair that never sold has none.
+    """
+    last = closing.agg(F.max("closing_dt")).first()[0]
+    held = (closing.groupBy("warehouse_sk", "item_sk").agg(F.max_by(F.struct("closing_dt", "closing_qty"), "week_end_dt").alias("c"))
+            .select("warehouse_sk", "item_sk", "c.*").where("closing_qty > 0"))
+    sold = dated_lines.where("quantity > 0").groupBy("warehouse_sk", "item_sk").agg(F.max("calendar_dt").alias("last_sale_dt"))
+    prices = items.select(F.col("i_item_sk").alias("item_sk"), "i_current_price")
+    return held.join(sold, ["warehouse_sk", "item_sk"], "left").join(prices, "item_sk", "left").select(
+        "warehouse_sk", "item_sk", "closing_dt", "closing_qty", (F.col("closing_qty") * F.col("i_current_price")).cast("decimal(38,2)").alias("stock_value"),
+        "last_sale_dt", F.greatest(F.datediff(F.lit(last).cast("date"), "last_sale_dt"), F.when(F.col("last_sale_dt").isNotNull(), 0)).alias("idle_days"))
+
+
+def category_growth(item_sales: DataFrame, items: DataFrame) -> DataFrame:
+    """Weekly sales by item category beside the same ISO week of the year before.
+
+    ``item_sales``: output of ``item_week_sales``. Items that are unknown or without a category share the category NULL.
+    """
+    named = items.select(F.col("i_item_sk").alias("item_sk"), F.col("i_category").alias("category"))
+    weeks = item_sales.join(named, "item_sk", "left").groupBy("category", "week_end_dt").agg(
+        F.count("item_sk").alias("items"), F.sum("sum_qty_wk").cast("bigint").alias("sum_qty_wk"),
+        *(F.sum(c).cast("decimal(38,2)").alias(c) for c in ("sum_amt_wk", "sum_profit_wk")))
+    weeks = weeks.withColumn("year", iso_year("week_end_dt")).withColumn("week", iso_week("week_end_dt"))
+    now, before = weeks.alias("now"), weeks.alias("before")
+    same = (F.col("now.category").eqNullSafe(F.col("before.category")) & (F.col("now.week") == F.col("before.week"))
+            & (F.col("now.year") == F.col("before.year") + 1))
+    prior = F.col("before.sum_amt_wk")
+    growth = F.when(prior > 0, ratio6((F.col("now.sum_amt_wk") - prior) * 100, prior * 100))
+    return now.join(before, same, "left").select(
+        *(f"now.{c}" for c in ("category", "week_end_dt", "items", "sum_qty_wk", "sum_amt_wk", "sum_profit_wk")),
+        prior.alias("prior_amt_wk"), growth.alias("amt_growth"))

@@ -296,3 +296,15 @@ def weekly_sales_by_state_at_sale(spark: SparkSession, raw_dir: str) -> DataFram
             .groupBy("week_end_dt", "state")
             .agg(F.sum("lines").cast("bigint").alias("lines"),
                  F.sum("sales_amt").cast("decimal(38,2)").alias("sales_amt")))
+
+
+def customer_sales_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sales per customer over both channels beside the current profile; customers without sales have zeros."""
+    run = Run(spark, raw_dir, "customer_sales_summary")
+    sales = S.sales_by_customer(S.conform_dates(run.lines(tagged=True), run.date_dim))
+    profile = C.customer_profile(snapshot_history(run), *lookups(run)).select(
+        F.col("customer_natural_key").alias("customer_sk"), "state", "buy_potential", "active_status")
+    types = dict(sales.dtypes)
+    return sales.join(profile, "customer_sk", "full_outer").select(
+        "customer_sk", "state", "buy_potential", "active_status",
+        *(F.coalesce(c, F.lit(0)).cast(types[c]).alias(c) for c in ("orders", "lines", "quantity", "sales_amt", "net_profit")), "first_sale_dt", "last_sale_dt")

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import checks as Q
 from shelfwise.operators.profiling import union_all
+from shelfwise.operators.sales import conform_dates
 from shelfwise.operators.staging import all_sales
 from shelfwise.plans.context import Run
+from shelfwise.sources.raw import CHANNELS
 
 # Key columns the raw-layer checks declare required.
 REQUIRED_COLUMNS = (
@@ -117,3 +119,29 @@ def orphan_date_keys(spark: SparkSession, raw_dir: str) -> DataFrame:
         parts.append(bad.select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
                                 F.col(col).alias("date_key"), F.col("rows").cast("bigint")))
     return union_all(parts)
+
+
+def delivery_monitor(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Volume, repeats, unusable, undated and late lines of every channel and delivery day, days without any included."""
+    run = Run(spark, raw_dir, "delivery_monitor")
+    parts = []
+    for channel, (table, prefix) in CHANNELS.items():
+        rows = run.raw.table(table)
+        # equal rows are counted once and weighted from here on
+        rows = conform_dates(rows.groupBy(*rows.columns).agg(F.count("*").alias("n")), run.date_dim, f"{prefix}sold_date_sk")
+        day, sold = F.to_date("_extracted_at"), F.col("calendar_dt")
+        unusable = F.lit(False)
+        for c in ("quantity", "sales_price", "warehouse_sk"):
+            unusable = unusable | F.col(prefix + c).isNull()
+        parts.append(rows.groupBy(F.lit(channel).alias("channel"), day.alias("delivery_dt")).agg(
+            F.sum("n").alias("lines"), (F.sum("n") - F.count("*")).alias("repeated_lines"),
+            *(F.sum(F.when(c, F.col("n")).otherwise(0)).alias(f"{name}_lines") for name, c in (
+                ("unusable", unusable), ("undated", sold.isNull()), ("late", sold < F.date_sub(day, 1)))),
+            F.max(sold).alias("latest_sale_dt")))
+    days = union_all(parts)
+    span = days.agg(F.min("delivery_dt").alias("first"), F.max("delivery_dt").alias("last")).where("first is not null")
+    every = (span.select(F.explode(F.sequence("first", "last")).alias("delivery_dt"))
+             .select(F.explode(F.array(*map(F.lit, CHANNELS))).alias("channel"), "delivery_dt"))
+    counts = [c for c in days.columns if c.endswith("lines")]
+    return every.join(days, ["channel", "delivery_dt"], "left").select(
+        "channel", "delivery_dt", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts), "latest_sale_dt")

@@ -119,3 +119,15 @@ def weekly_demand_forecast(spark: SparkSession, raw_dir: str, last_week: _dt.dat
     later = weeks.where(F.col("week_end_dt") > F.lit(last_week))
     return (weekly_forecast(weeks, last_week, horizon).join(later, ["item_sk", "week_end_dt"], "left")
             .select("item_sk", "week_end_dt", F.coalesce("sum_qty_wk", F.lit(0)).cast("bigint").alias("actual_qty"), "forecast_qty"))
+
+
+def idle_stock(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stock on hand per warehouse and item with its value and the days since it last sold."""
+    run = Run(spark, raw_dir, "idle_stock")
+    return K.idle_stock(_closing(run), _dated_lines(run), run.raw.item_dim)
+
+
+def category_sales_year_over_year(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Weekly sales per item category against the same week a year earlier."""
+    run = Run(spark, raw_dir, "category_sales_year_over_year")
+    return K.category_growth(K.item_week_sales(_dated_lines(run)), run.raw.item_dim)
