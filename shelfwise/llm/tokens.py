@@ -112,6 +112,7 @@ def text_blocks(texts: list[str]) -> Iterator[slice]:
 def text_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Record batches with the texts of ``column`` (NULL: empty), in pieces of bounded size."""
     for batch in batches:
+        pa.default_memory_pool().release_unused()
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
         start = 0
         while start < batch.num_rows:
@@ -134,6 +135,18 @@ def held(key: tuple, make: Callable[[], object]) -> object:
     return _held[key]
 
 
+def _begun(prepare: Callable[[], Callable]) -> Callable:
+    """What ``prepare`` makes, after letting go of everything held that it didn't ask for.
+
+    A function of this module, so that all tasks of a worker share its objects.
+    """
+    _asked.clear()
+    make = prepare()
+    for other in _held.keys() - _asked:
+        del _held[other]
+    return make
+
+
 def map_texts(docs: DataFrame, text: str, results: str, prepare: Callable[[], Callable[[list[str]], list]],
               keep: Sequence[str] | None = None) -> DataFrame:
     """Add columns that a vectorised function makes from the texts.
@@ -149,10 +162,7 @@ def map_texts(docs: DataFrame, text: str, results: str, prepare: Callable[[], Ca
     types = to_arrow_schema(added).types
 
     def run(batches):
-        _asked.clear()
-        make = prepare()
-        for other in _held.keys() - _asked:
-            del _held[other]
+        make = _begun(prepare)
         for part, texts in text_batches(batches, "__text"):
             made = [a if isinstance(a, pa.Array) else pa.array(a, t) for a, t in zip(make(texts), types, strict=True)]
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], [*part.schema.names[:-1], *added.names])
