@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfwise.llm.storage import saved
-from shelfwise.llm.tokens import held, map_texts, mix
+from shelfwise.llm.tokens import held, let_go, map_texts, mix
 
 DIMENSIONS, BITS = 3, 10
 #: Tokens in one stretch of the curve, which one task lays out in order.
@@ -192,6 +192,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
     id_type = dict(rows.dtypes)["doc_id"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        let_go()  # the encoder is as large as all else here
         now, at = None, 0
         for batch in batches:
             source, pieces = [], []

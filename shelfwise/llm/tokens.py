@@ -135,6 +135,12 @@ def held(key: tuple, make: Callable[[], object]) -> object:
     return _held[key]
 
 
+def let_go() -> None:
+    """Free what earlier tasks of this worker hold, for a task that needs none of it."""
+    _held.clear()
+    pa.default_memory_pool().release_unused()
+
+
 def _begun(prepare: Callable[[], Callable]) -> Callable:
     """What ``prepare`` makes, after letting go of everything held that it didn't ask for.
 
