@@ -11,10 +11,10 @@ from __future__ import annotations
 
 import argparse
 
-from shelfwise.plans import audits, customers, facts, ingest, profiles, quality, refresh, stock
+from shelfwise.plans import audits, customers, facts, ingest, profiles, quality, refresh, repair, schedule, stock
 from shelfwise.session import build_session
 
-MODULES = (facts, stock, customers, profiles, quality, audits, refresh, ingest)
+MODULES = (facts, stock, customers, profiles, quality, audits, refresh, repair, schedule, ingest)
 
 
 def find_job(name: str):
