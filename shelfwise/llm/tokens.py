@@ -8,6 +8,7 @@ same word has the same hash in every task.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from ctypes import CDLL
 from functools import cache
 
 import numpy as np
@@ -109,6 +110,14 @@ def text_blocks(texts: list[str]) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
+def give_back() -> None:
+    """Return freed memory to the system: workers that wait for their next task would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def text_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Record batches with the texts of ``column`` (NULL: empty), in pieces of bounded size."""
     for batch in batches:
@@ -121,6 +130,8 @@ def text_batches(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tup
             part = batch.slice(start, end - start)
             yield part, [t or "" for t in part.column(column).to_pylist()]
             start = end
+    batch = part = None
+    give_back()
 
 
 _held: dict = {}
@@ -138,7 +149,7 @@ def held(key: tuple, make: Callable[[], object]) -> object:
 def let_go() -> None:
     """Free what earlier tasks of this worker hold, for a task that needs none of it."""
     _held.clear()
-    pa.default_memory_pool().release_unused()
+    give_back()
 
 
 def _begun(prepare: Callable[[], Callable]) -> Callable:
