@@ -1,15 +1,15 @@
-"""Near-duplicate documents: a quick join on MinHash signatures, then an exact one on the rarest shingles.
-
-Every document has a set of word shingles and a MinHash signature of it. It is posted under the
-values of its signature coordinates, taken three at a time: single coordinates also gather
-unrelated documents that share a common phrase, which triples tell apart. The first join never pairs
-up the members of a posting. It compares each with a few leaders of the posting: the
-documents whose postings are largest (those nearest to the origin of a family of copies) and one
-chosen at random, in one order for all postings. This puts large families of copies into groups cheaply.
-
-The second join finds every pair that is still in different groups. Shingles have one order for all documents,
-rare ones first. Two sets that are alike as asked share a shingle near the front of both, so each is posted
-under its front only, and members of one group are never compared. A pair becomes a link only if the full
+"""Near-duplicate documents: an inverted join on the coordinates of MinHash signatures.
+
+Every document has a set of word shingles and a MinHash signature of it. Two documents are
+candidates if their signatures agree in enough coordinates. To find them, each set is posted under
+pairs of a coordinate and its value. Only as many pairs are posted as needed for any two candidates to meet in
+one posting, rare values first; the common values are never merged but looked up, when the
+agreeing coordinates of two sets that met are counted.
+
+Members of a posting are not all compared with each other. First each is compared with a few leaders of the
+posting: the documents whose postings are largest (those nearest to the origin of a family of
+copies) and one chosen at random, in one order for all postings. This puts large families of copies into
+groups cheaply. Then members of different groups are compared. A pair becomes a link only if the full
 shingle sets are as alike as asked.
 """
 
@@ -19,20 +19,20 @@ import hashlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
 from shelfwise.llm.storage import discard, saved
 from shelfwise.llm.tokens import Words, map_texts, mix, spaced_words
 
-#: At a similarity of 0.8, two documents share no triple with probability 4e-8, and under 3 with 6e-6.
-TRIPLES, MATCHES = 24, 3
-#: Shingles are ordered by how often they occur in texts of about so many characters in all.
+#: At a similarity of 0.8, two signatures agree in fewer coordinates than asked with probability 1e-6.
+COORDINATES, MATCHES = 48, 24
+#: Two sets that agree in MATCHES coordinates share one of so many, in any order that all sets have in common.
+POSTED = COORDINATES - MATCHES + 1
+#: Values are ordered by how often they occur in texts of about so many characters in all.
 SAMPLE_CHARS = 48_000_000
-#: Bits of the parity map of a set.
-PARITIES = 1024
-_FACTORS = (mix(np.arange(1, 3 * TRIPLES + 1)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+_FACTORS = (mix(np.arange(1, COORDINATES + 1)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 
 
 def shingle_sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,57 +68,49 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values.view(np.int64)))
 
 
-def _parities(shingles: np.ndarray, docs: np.ndarray, n: int) -> np.ndarray:
-    """Whether the number of shingles in each of PARITIES classes is odd, as bits. Two maps differ in no more bits than their sets in shingles."""
-    at = docs * PARITIES + (shingles % np.uint64(PARITIES)).astype(np.int64)
-    return np.packbits((np.bincount(at, minlength=n * PARITIES) & 1).astype(bool)).view(np.uint64)
+def _coordinates(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Keys of the coordinate-value pairs of each set that isn't empty, one row a set."""
+    full = sizes > 0
+    starts = (np.cumsum(sizes) - sizes)[full]
+    short = (shingles >> np.uint64(32)).astype(np.uint32)
+    keys = np.zeros((len(starts), COORDINATES), np.uint64)
+    for k, factor in enumerate(_FACTORS if len(starts) else ()):
+        keys[:, k] = mix(np.minimum.reduceat(short * factor, starts) + np.uint64(k + 1 << 33))
+    return keys
 
 
-def _front(shingles: np.ndarray, docs: np.ndarray, sizes: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> pa.ListArray:
-    """The first shingles of each set, rare ones first: one of them is in every set that is alike as asked."""
-    known, counts = common
-    often = np.zeros(len(shingles), np.int64)
-    if len(known):
-        at = np.minimum(np.searchsorted(known, shingles), len(known) - 1)
-        often = np.where(known[at] == shingles, counts[at], 0)
-    order = np.lexsort((shingles, often, docs))
-    rest = np.cumsum(sizes)[docs] - np.arange(len(docs))
-    first = rest * 100 >= sizes[docs] * percent
-    # half of each hash will do: chance matches are told apart on the full sets
-    ends = np.concatenate([[0], np.cumsum(np.bincount(docs[first], minlength=len(sizes)))]).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array((shingles[order][first] >> np.uint64(32)).astype(np.uint32).view(np.int32)))
-
-
-def _common_shingles(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that occur in several texts of a sample, in order, and in how many. Any sample gives right results, a good one few comparisons."""
+def _common_values(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Coordinate values that several texts of a sample have, in order, and how many do. Any sample gives right results, a good one few comparisons."""
     total = rows.agg(F.sum(F.length("text"))).first()[0] or 0
     rate = min(1.0, SAMPLE_CHARS / max(total, 1))
     drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < rate * 1_000_003).select("text").distinct()
 
     def make(texts: list[str]) -> list:
         shingles, docs = shingle_sets(spaced_words(texts), size)
-        return [_lists(shingles, np.bincount(docs, minlength=len(texts)))]
-    found = (map_texts(drawn, "text", "shingles array<long>", lambda: make, keep=[]).select(F.explode("shingles").alias("shingle"))
-             .groupBy("shingle").count().where("count > 1").toArrow())
-    known, counts = found["shingle"].to_numpy().view(np.uint64), found["count"].to_numpy()
+        sizes = np.bincount(docs, minlength=len(texts))
+        return [_lists(_coordinates(shingles, sizes).ravel(), (sizes > 0) * COORDINATES)]
+    found = (map_texts(drawn, "text", "keys array<long>", lambda: make, keep=[]).select(F.explode("keys").alias("key"))
+             .groupBy("key").count().where("count > 1").toArrow())
+    known, counts = found["key"].to_numpy().view(np.uint64), found["count"].to_numpy()
     order = np.argsort(known)
     return known[order], counts[order]
 
 
-def _signatures(size: int, percent: int, common: tuple[np.ndarray, np.ndarray]):
+def _signatures(size: int, common: tuple[np.ndarray, np.ndarray]):
+    """Of each text: the size and the name of its set, the keys to post it under and its signature, cut to a byte a coordinate."""
+    known, counts = common
+
     def make(texts: list[str]) -> list:
         shingles, docs = shingle_sets(spaced_words(texts), size)
         sizes = np.bincount(docs, minlength=len(texts))
-        full = sizes > 0
-        starts = (np.cumsum(sizes) - sizes)[full]
-        short = (shingles >> np.uint64(32)).astype(np.uint32)
-        keys = np.zeros((int(full.sum()), TRIPLES), np.uint64)
-        for k, factor in enumerate(_FACTORS if len(starts) else ()):
-            least = np.minimum.reduceat(short * factor, starts).astype(np.uint64)
-            column = keys[:, k // 3]
-            column[:] = mix(column + least + np.uint64(k + 1 << 33))
-        return [sizes, _set_ids(shingles, sizes), _lists(keys.ravel(), full * TRIPLES), _front(shingles, docs, sizes, common, percent),
-                _lists(_parities(shingles, docs, len(texts)), np.full(len(texts), PARITIES // 64))]
+        keys = _coordinates(shingles, sizes)
+        often = np.zeros(keys.shape, np.int64)
+        if len(known):
+            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            often = np.where(known[at] == keys, counts[at], 0)
+        rare = np.take_along_axis(keys, np.lexsort((keys, often), axis=1)[:, :POSTED], axis=1)
+        cut = keys.astype(np.uint8).view(np.uint64)
+        return [sizes, _set_ids(shingles, sizes), _lists(rare.ravel(), (sizes > 0) * POSTED), _lists(cut.ravel(), (sizes > 0) * (COORDINATES // 8))]
     return make
 
 
@@ -130,51 +122,49 @@ def _full_sets(size: int):
     return make
 
 
-def _near_leaders(members: DataFrame) -> DataFrame:
-    """Pairs (a, b) of posting members and leaders that share enough triples.
+def _alike(a: str, b: str, percent: int) -> Column:
+    """Whether two sets (n_ and signature_ columns) can be as alike as asked, by their sizes and the coordinates that agree."""
+    def differing(p: Column, q: Column) -> Column:
+        # gathers the bits of every byte in its lowest one
+        x = p.bitwiseXOR(q)
+        for shift, mask in ((4, 0x0F0F0F0F0F0F0F0F), (2, 0x0303030303030303), (1, 0x0101010101010101)):
+            x = x.bitwiseOR(F.shiftrightunsigned(x, shift)).bitwiseAND(F.lit(mask))
+        return F.bit_count(x)
+    apart = sum((differing(F.col(f"signature_{a}")[i], F.col(f"signature_{b}")[i]) for i in range(1, COORDINATES // 8)),
+                differing(F.col(f"signature_{a}")[0], F.col(f"signature_{b}")[0]))
+    return ((F.least(f"n_{a}", f"n_{b}") * 100 >= F.greatest(f"n_{a}", f"n_{b}") * percent) & (apart <= COORDINATES - MATCHES))
 
-    ``members``: set_id, n, keys, weight.
-    """
+
+def _side(sets: DataFrame, x: str, *others: str) -> DataFrame:
+    return sets.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("signature").alias(f"signature_{x}"), *others)
+
+
+def _near_leaders(members: DataFrame, percent: int) -> DataFrame:
+    """Candidates (a, b) of posting members and leaders. ``members``: set_id, n, signature, keys, weight."""
     posted = members.select("set_id", "weight", F.explode("keys").alias("key"))
     own = F.xxhash64("set_id", F.lit(0))
     by_weight, by_chance = F.struct("weight", own, "set_id"), F.struct(F.xxhash64("set_id"), own, "set_id")
     orders = [F.when(own % 2 == 0, by_weight), F.when(own % 2 != 0, by_weight), by_chance]
     leaders = (posted.groupBy("key").agg(*(F.max(o).alias(f"l{i}") for i, o in enumerate(orders)))
                .select("key", F.array_distinct(F.array_compact(F.array(*(f"l{i}.set_id" for i in range(len(orders)))))).alias("leaders")))
-    pairs = (posted.join(saved(leaders, "leaders"), "key").select("set_id", F.explode("leaders").alias("leader"))
+    pairs = (posted.join(leaders, "key").select("set_id", F.explode("leaders").alias("leader"))
              .where("set_id <> leader").select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct())
-    a, b = (members.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("keys").alias(f"keys_{x}")) for x in "ab")
-    return (pairs.join(a, "a").join(b, "b")
-            .where(F.size(F.array_intersect("keys_a", "keys_b")) >= MATCHES).select("a", "b", "n_a", "n_b"))
-
+    return pairs.join(_side(members, "a"), "a").join(_side(members, "b"), "b").where(_alike("a", "b", percent)).select("a", "b", "n_a", "n_b")
 
-def _between_groups(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of sets in different groups, with none missing that is alike as asked.
 
-    ``sets``: set_id, n, front, parities; ``groups``: node, component. With x shingles left from the first common one on, a set
-    shares at most x. That bounds how far the common shingle is from the front, more so in the smaller set.
-    """
-    early = (F.col("n") - F.col("at")) * (100 + percent) >= F.col("n") * 2 * percent
-    posted = sets.select(F.xxhash64("set_id").alias("id"), "n", F.posexplode("front").alias("at", "key"))
-    repeated = saved(posted.groupBy("key").agg(F.count("*").alias("members"), F.max(early).alias("early"))
-                     .where("members > 1 and early").select("key"), "repeated")
-    # few shingles are repeated: only their members get the other columns
-    grouped = sets.select("set_id", "n").join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").select(
-        F.xxhash64("set_id").alias("id"), "set_id", "n", F.xxhash64(F.coalesce("component", "set_id")).alias("group"))
-    members = saved(posted.select("id", "at", "key").join(repeated, "key").join(grouped, "id")
-                    .select("key", "group", "set_id", "n", (F.col("n") - F.col("at")).alias("rest"), early.alias("early")), "repeated-members")
-    present = saved(members.groupBy("key", "group").agg(F.max("n").alias("largest"), F.min("n").alias("smallest"), F.max("rest").alias("most")), "present")
-    smaller = members.where("early").select("key", F.col("group").alias("own"), F.col("set_id").alias("x"), F.col("n").alias("n_x"), F.col("rest").alias("rest_x"))
-    in_reach = F.least("rest_x", "most") * (100 + percent) >= (F.col("n_x") + F.greatest("n_x", "smallest")) * percent
-    sought = saved(smaller.join(present, "key").where(F.expr("own <> group and n_x <= largest") & in_reach)
-                   .drop("own", "largest", "smallest", "most"), "sought")
-    pairs = (sought.join(members, ["key", "group"])
-             .where((F.col("n_x") <= F.col("n")) & (F.least("rest_x", "rest") * (100 + percent) >= (F.col("n_x") + F.col("n")) * percent))
-             .select(F.least("x", "set_id").alias("a"), F.greatest("x", "set_id").alias("b")).distinct())
-    a, b = (sets.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("parities").alias(f"p_{x}")) for x in "ab")
-    apart = F.aggregate(F.zip_with("p_a", "p_b", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, x: n + x)
-    return (saved(pairs, "near-pairs").join(a, "a").join(b, "b")
-            .where(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b", "n_a", "n_b"))
+def _between_groups(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Candidates (a, b) that share a posting and lie in different groups. ``groups``: node, component."""
+    grouped = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("group", F.coalesce("component", "set_id"))
+    posted = grouped.select("group", "set_id", "n", "signature", F.explode("keys").alias("key"))
+    mixed = posted.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most").select("key")
+    posted = saved(posted.join(mixed, "key"), "mixed-postings")
+    present = posted.select("key", "group").distinct()
+    # a set meets the members of other groups only: those of its own, which may be many, are never enumerated
+    sought = _side(posted, "a", "key", F.col("group").alias("own")).join(present, "key").where("own < group").drop("own")
+    pairs = saved(sought.join(_side(posted, "b", "key", "group"), ["key", "group"]).where(_alike("a", "b", percent))
+                  .select("a", "b", "n_a", "n_b").distinct(), "between-groups")
+    discard(posted)
+    return pairs
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle: int = 5,
@@ -189,19 +179,18 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     spark = docs.sparkSession
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
-    common = spark.sparkContext.broadcast(_common_shingles(rows, shingle))
-    wide = saved(map_texts(rows.withColumn("text_key", F.xxhash64("text")), "text",
-                           "n_shingles long, set_id binary, keys array<long>, front array<int>, parities array<long>",
-                           lambda: _signatures(shingle, percent, common.value), keep=["doc_id", "text_key"]), "signatures")
-    # copies with the same set are one member from here on
-    single = saved(wide.where("n_shingles > 0").groupBy("set_id").agg(F.first("n_shingles").alias("n"), *(F.first(c).alias(c) for c in ("keys", "front", "parities"))), "single")
-    made = saved(wide.select("doc_id", "text_key", "n_shingles", "set_id"), "set-names")
-    discard(wide)
+    common = spark.sparkContext.broadcast(_common_values(rows, shingle))
+    made = saved(map_texts(rows.withColumn("text_key", F.xxhash64("text")), "text",
+                           "n_shingles long, set_id binary, keys array<long>, signature array<long>",
+                           lambda: _signatures(shingle, common.value), keep=["doc_id", "text_key"]), "signatures")
     sets = made.where("n_shingles > 0")
-    posted = single.select("set_id", "n", F.explode("keys").alias("key"))
+    # copies with the same set are one member from here on
+    single = saved(sets.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("keys").alias("keys"), F.first("signature").alias("signature")), "single")
+    posted = single.select("set_id", F.explode("keys").alias("key"))
     shared = saved(posted.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "postings")
-    members = saved(posted.join(shared, "key").groupBy("set_id", "n")
-                    .agg(F.collect_list("key").alias("keys"), F.sum("members").alias("weight")), "members")
+    meeting = posted.join(shared, "key").groupBy("set_id").agg(F.collect_list("key").alias("keys"), F.sum("members").alias("weight"))
+    members = saved(meeting.join(single.drop("keys"), "set_id"), "members")
+    discard(single, shared)
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Those pairs whose full sets are as alike as asked."""
@@ -219,9 +208,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         discard(full_sets, pairs)
         return links
 
-    links = confirmed(_near_leaders(members).where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent))
+    links = confirmed(_near_leaders(members, percent))
     groups = connected_components(links)
-    others = confirmed(_between_groups(single, groups, percent))
+    others = confirmed(_between_groups(members, groups, percent))
     if not others.isEmpty():
         groups = connected_components(links.unionByName(others))
     names = sets.groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
