@@ -30,6 +30,8 @@ from shelfwise.llm.tokens import Words, map_texts, mix, spaced_words
 COORDINATES, MATCHES = 48, 24
 #: Two sets that agree in MATCHES coordinates share one of so many, in any order that all sets have in common.
 POSTED = COORDINATES - MATCHES + 1
+#: Bits of the parity map of a set.
+PARITIES = 512
 #: Values are ordered by how often they occur in texts of about so many characters in all.
 SAMPLE_CHARS = 48_000_000
 _FACTORS = (mix(np.arange(1, COORDINATES + 1)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -68,6 +70,12 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values.view(np.int64)))
 
 
+def _parities(shingles: np.ndarray, docs: np.ndarray, n: int) -> np.ndarray:
+    """Whether the number of shingles in each of PARITIES classes is odd, as bits. Two maps differ in no more bits than their sets in shingles."""
+    at = docs * PARITIES + (shingles % np.uint64(PARITIES)).astype(np.int64)
+    return np.packbits((np.bincount(at, minlength=n * PARITIES) & 1).astype(bool)).view(np.uint64)
+
+
 def _coordinates(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Keys of the coordinate-value pairs of each set that isn't empty, one row a set."""
     full = sizes > 0
@@ -97,7 +105,7 @@ def _common_values(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _signatures(size: int, common: tuple[np.ndarray, np.ndarray]):
-    """Of each text: the size and the name of its set, the keys to post it under and its signature, cut to a byte a coordinate."""
+    """Of each text: the size and the name of its set, the keys to post it under, its signature, cut to a byte a coordinate, and its parity map."""
     known, counts = common
 
     def make(texts: list[str]) -> list:
@@ -110,7 +118,8 @@ def _signatures(size: int, common: tuple[np.ndarray, np.ndarray]):
             often = np.where(known[at] == keys, counts[at], 0)
         rare = np.take_along_axis(keys, np.lexsort((keys, often), axis=1)[:, :POSTED], axis=1)
         cut = keys.astype(np.uint8).view(np.uint64)
-        return [sizes, _set_ids(shingles, sizes), _lists(rare.ravel(), (sizes > 0) * POSTED), _lists(cut.ravel(), (sizes > 0) * (COORDINATES // 8))]
+        return [sizes, _set_ids(shingles, sizes), _lists(rare.ravel(), (sizes > 0) * POSTED), _lists(cut.ravel(), (sizes > 0) * (COORDINATES // 8)),
+                _lists(_parities(shingles, docs, len(texts)), np.full(len(texts), PARITIES // 64))]
     return make
 
 
@@ -123,7 +132,7 @@ def _full_sets(size: int):
 
 
 def _alike(a: str, b: str, percent: int) -> Column:
-    """Whether two sets (n_ and signature_ columns) can be as alike as asked, by their sizes and the coordinates that agree."""
+    """Whether two sets can be as alike as asked, by their sizes, the coordinates that agree and the parity maps."""
     def differing(p: Column, q: Column) -> Column:
         # gathers the bits of every byte in its lowest one
         x = p.bitwiseXOR(q)
@@ -132,15 +141,17 @@ def _alike(a: str, b: str, percent: int) -> Column:
         return F.bit_count(x)
     apart = sum((differing(F.col(f"signature_{a}")[i], F.col(f"signature_{b}")[i]) for i in range(1, COORDINATES // 8)),
                 differing(F.col(f"signature_{a}")[0], F.col(f"signature_{b}")[0]))
-    return ((F.least(f"n_{a}", f"n_{b}") * 100 >= F.greatest(f"n_{a}", f"n_{b}") * percent) & (apart <= COORDINATES - MATCHES))
+    odd = F.aggregate(F.zip_with(f"parities_{a}", f"parities_{b}", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, x: n + x)
+    return ((F.least(f"n_{a}", f"n_{b}") * 100 >= F.greatest(f"n_{a}", f"n_{b}") * percent) & (apart <= COORDINATES - MATCHES)
+            & (odd * (100 + percent) <= (F.col(f"n_{a}") + F.col(f"n_{b}")) * (100 - percent)))
 
 
 def _side(sets: DataFrame, x: str, *others: str) -> DataFrame:
-    return sets.select(F.col("set_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("signature").alias(f"signature_{x}"), *others)
+    return sets.select(F.col("set_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "signature", "parities")), *others)
 
 
 def _near_leaders(members: DataFrame, percent: int) -> DataFrame:
-    """Candidates (a, b) of posting members and leaders. ``members``: set_id, n, signature, keys, weight."""
+    """Candidates (a, b) of posting members and leaders. ``members``: set_id, n, signature, parities, keys, weight."""
     posted = members.select("set_id", "weight", F.explode("keys").alias("key"))
     own = F.xxhash64("set_id", F.lit(0))
     by_weight, by_chance = F.struct("weight", own, "set_id"), F.struct(F.xxhash64("set_id"), own, "set_id")
@@ -155,14 +166,16 @@ def _near_leaders(members: DataFrame, percent: int) -> DataFrame:
 def _between_groups(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Candidates (a, b) that share a posting and lie in different groups. ``groups``: node, component."""
     grouped = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("group", F.coalesce("component", "set_id"))
-    posted = grouped.select("group", "set_id", "n", "signature", F.explode("keys").alias("key"))
+    posted = grouped.select("group", F.col("component").isNull().alias("alone"), "set_id", "n", "signature", "parities", F.explode("keys").alias("key"))
     mixed = posted.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most").select("key")
     posted = saved(posted.join(mixed, "key"), "mixed-postings")
-    present = posted.select("key", "group").distinct()
-    # a set meets the members of other groups only: those of its own, which may be many, are never enumerated
-    sought = _side(posted, "a", "key", F.col("group").alias("own")).join(present, "key").where("own < group").drop("own")
-    pairs = saved(sought.join(_side(posted, "b", "key", "group"), ["key", "group"]).where(_alike("a", "b", percent))
-                  .select("a", "b", "n_a", "n_b").distinct(), "between-groups")
+    single = (_side(posted.where("alone"), "a", "key").join(_side(posted, "b", "key", "alone"), "key")
+              .where((~F.col("alone") | (F.col("a") < F.col("b"))) & _alike("a", "b", percent)))
+    # a member of a group meets those of other groups only: its own, which may be many, are never enumerated
+    joined = posted.where("not alone")
+    sought = _side(joined, "a", "key", F.col("group").alias("own")).join(joined.select("key", "group").distinct(), "key").where("own < group").drop("own")
+    several = sought.join(_side(joined, "b", "key", "group"), ["key", "group"]).where(_alike("a", "b", percent))
+    pairs = saved(single.select("a", "b", "n_a", "n_b").unionByName(several.select("a", "b", "n_a", "n_b")).distinct(), "between-groups")
     discard(posted)
     return pairs
 
@@ -181,11 +194,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     rows = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     common = spark.sparkContext.broadcast(_common_values(rows, shingle))
     made = saved(map_texts(rows.withColumn("text_key", F.xxhash64("text")), "text",
-                           "n_shingles long, set_id binary, keys array<long>, signature array<long>",
+                           "n_shingles long, set_id binary, keys array<long>, signature array<long>, parities array<long>",
                            lambda: _signatures(shingle, common.value), keep=["doc_id", "text_key"]), "signatures")
     sets = made.where("n_shingles > 0")
     # copies with the same set are one member from here on
-    single = saved(sets.groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("keys").alias("keys"), F.first("signature").alias("signature")), "single")
+    single = saved(sets.groupBy("set_id").agg(F.first("n_shingles").alias("n"), *(F.first(c).alias(c) for c in ("keys", "signature", "parities"))), "single")
     posted = single.select("set_id", F.explode("keys").alias("key"))
     shared = saved(posted.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "postings")
     meeting = posted.join(shared, "key").groupBy("set_id").agg(F.collect_list("key").alias("keys"), F.sum("members").alias("weight"))
