@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.operators import flows
 from shelfwise.operators import reports as R
 from shelfwise.operators import sales as S
 from shelfwise.operators import stock as K
@@ -131,3 +132,15 @@ def category_sales_year_over_year(spark: SparkSession, raw_dir: str) -> DataFram
     """Weekly sales per item category against the same week a year earlier."""
     run = Run(spark, raw_dir, "category_sales_year_over_year")
     return K.category_growth(K.item_week_sales(_dated_lines(run)), run.raw.item_dim)
+
+
+def stock_ledger(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each stock count against the count before it and the sales in between."""
+    run = Run(spark, raw_dir, "stock_ledger")
+    return flows.stock_ledger(W.dated_stock(run.stock(), run.date_dim), _dated_lines(run))
+
+
+def stock_transfer_plan(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Stock to move per item and week to warehouses that hold less than a week of sales."""
+    run = Run(spark, raw_dir, "stock_transfer_plan")
+    return flows.transfer_plan(_closing(run), _dated_lines(run))
