@@ -131,6 +131,11 @@ def _full_sets(size: int):
     return make
 
 
+def _sizes_fit(n: str, m: str, percent: int) -> Column:
+    """Whether sets of these sizes can be as alike as asked."""
+    return F.least(n, m) * 100 >= F.greatest(n, m) * percent
+
+
 def _alike(a: str, b: str, percent: int) -> Column:
     """Whether two sets can be as alike as asked, by their sizes, the coordinates that agree and the parity maps."""
     def differing(p: Column, q: Column) -> Column:
@@ -142,7 +147,7 @@ def _alike(a: str, b: str, percent: int) -> Column:
     apart = sum((differing(F.col(f"signature_{a}")[i], F.col(f"signature_{b}")[i]) for i in range(1, COORDINATES // 8)),
                 differing(F.col(f"signature_{a}")[0], F.col(f"signature_{b}")[0]))
     odd = F.aggregate(F.zip_with(f"parities_{a}", f"parities_{b}", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, x: n + x)
-    return ((F.least(f"n_{a}", f"n_{b}") * 100 >= F.greatest(f"n_{a}", f"n_{b}") * percent) & (apart <= COORDINATES - MATCHES)
+    return (_sizes_fit(f"n_{a}", f"n_{b}", percent) & (apart <= COORDINATES - MATCHES)
             & (odd * (100 + percent) <= (F.col(f"n_{a}") + F.col(f"n_{b}")) * (100 - percent)))
 
 
@@ -151,15 +156,20 @@ def _side(sets: DataFrame, x: str, *others: str) -> DataFrame:
 
 
 def _near_leaders(members: DataFrame, percent: int) -> DataFrame:
-    """Candidates (a, b) of posting members and leaders. ``members``: set_id, n, signature, parities, keys, weight."""
-    posted = members.select("set_id", "weight", F.explode("keys").alias("key"))
+    """Candidates (a, b) of posting members and leaders that meet at least twice. ``members``: set_id, n, signature, parities, keys, weight.
+
+    Sets as alike as asked share many postings, mostly under the same leader; a pair passed over here is found between groups.
+    """
+    posted = members.select("set_id", "n", "weight", F.explode("keys").alias("key"))
     own = F.xxhash64("set_id", F.lit(0))
-    by_weight, by_chance = F.struct("weight", own, "set_id"), F.struct(F.xxhash64("set_id"), own, "set_id")
+    by_weight, by_chance = F.struct("weight", own, "set_id", "n"), F.struct(F.xxhash64("set_id"), own, "set_id", "n")
     orders = [F.when(own % 2 == 0, by_weight), F.when(own % 2 != 0, by_weight), by_chance]
     leaders = (posted.groupBy("key").agg(*(F.max(o).alias(f"l{i}") for i, o in enumerate(orders)))
-               .select("key", F.array_distinct(F.array_compact(F.array(*(f"l{i}.set_id" for i in range(len(orders)))))).alias("leaders")))
-    pairs = (posted.join(leaders, "key").select("set_id", F.explode("leaders").alias("leader"))
-             .where("set_id <> leader").select(F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct())
+               .select("key", F.array_distinct(F.array_compact(F.array(*(F.struct(f"l{i}.set_id", f"l{i}.n") for i in range(len(orders)))))).alias("leaders")))
+    pairs = (posted.join(leaders, "key").select("set_id", "n", F.explode("leaders").alias("leader"))
+             .where((F.col("set_id") != F.col("leader.set_id")) & _sizes_fit("n", "leader.n", percent))
+             .groupBy(F.least("set_id", "leader.set_id").alias("a"), F.greatest("set_id", "leader.set_id").alias("b")).count()
+             .where("count > 1").drop("count"))
     return pairs.join(_side(members, "a"), "a").join(_side(members, "b"), "b").where(_alike("a", "b", percent)).select("a", "b", "n_a", "n_b")
 
 
