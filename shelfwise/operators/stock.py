@@ -19,23 +19,20 @@ def closing_inventory(stock: DataFrame) -> DataFrame:
     ``stock``: output of ``weekly.dated_stock``. On the last count date the row
     with the larger date key, then the larger quantity, wins.
 
-    Rows are shuffled once on (warehouse, item, week); the three-level
-    tie-break then runs as three hash aggregations inside that partitioning,
-    each ``max_by`` ordering by a plain number, so no sort is needed.
+    Rows are shuffled once on (warehouse, item, week) and sorted there, so a
+    task holds its rows once and can spill them; hash tables for nearly as many
+    groups as rows would take several times that memory. Counts without a
+    date close no week.
     """
     week = ["warehouse_sk", "item_sk", "week_end_dt"]
-    rows = stock.withColumn("week_end_dt", week_end_sunday("cal_dt")).repartition(*week)
-    per_key = (rows.groupBy(*week, "cal_dt", "inv_date_sk")
-               .agg(F.max("qty").alias("q"), F.count("*").alias("n")))
-    per_day = (per_key.groupBy(*week, "cal_dt")
-               .agg(F.max_by("q", "inv_date_sk").alias("q"), F.sum("n").alias("n")))
-    g = (per_day.groupBy(*week)
-         .agg(F.max("cal_dt").alias("closing_dt"), F.max_by("q", "cal_dt").alias("closing_qty"),
-              F.sum("n").alias("counts")))
+    last = F.max(F.when(F.col("cal_dt").isNotNull(), F.struct("cal_dt", "inv_date_sk", "qty")))
+    g = (stock.withColumn("week_end_dt", week_end_sunday("cal_dt")).repartition(*week)
+         .groupBy(*week).agg(last.alias("last"), F.count("*").alias("counts")))
     w = F.col("week_end_dt")
     return g.select("warehouse_sk", "item_sk", "week_end_dt",
                     iso_year(w).alias("year_number"), iso_week(w).alias("week_of_year"),
-                    "closing_dt", F.col("closing_qty").cast("bigint"), F.col("counts").cast("bigint"))
+                    F.col("last.cal_dt").alias("closing_dt"), F.col("last.qty").cast("bigint").alias("closing_qty"),
+                    F.col("counts").cast("bigint"))
 
 
 def closing_by_item(closing: DataFrame) -> DataFrame:

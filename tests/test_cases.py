@@ -61,6 +61,15 @@ def test_case2_two_counts_in_a_week(spark, scratch):
     assert (f10["closing_qty"], f10["closing_dt"], f10["counts"]) == (6, FRI, 2)
 
 
+def test_closing_stock_of_a_day_counted_under_two_keys(spark, scratch):
+    first, second = jd(FRI), jd(FRI) + 1_000_000
+    dates = date_dim_rows(D(2024, 3, 1), D(2024, 3, 31), second_keys=(FRI,))
+    counts = [(first, 1, 90, 1), (second, 1, 6, 1), (second, 1, 8, 1), (jd(TUE), 1, 99, 1)]
+    raw = write_raw(spark, scratch, (), (), counts, dates)
+    [week] = _rows(stock.closing_inventory_weekly(spark, raw), ["week_end_dt"])
+    assert (week["closing_qty"], week["closing_dt"], week["counts"]) == (8, FRI, 4)
+
+
 def test_case3_no_stock_counts_as_zero(spark, scratch):
     raw = case1(spark, scratch, stock_rows=())
     [f8] = _rows(facts.weekly_fact_by_key(spark, raw), ["sold_wk_sk"])

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from shelfwise.plans import context, facts, stock
 
 
@@ -54,6 +56,16 @@ def test_top_k_uses_group_limit(spark, data_root):
     assert "WindowGroupLimit" in plan
 
 
+@pytest.mark.parametrize("job", [
+    stock.closing_inventory_weekly,
+])
+def test_closing_stock_needs_no_hash_table_of_counts(spark, data_root, job):
+    plan = _plan(job(spark, f"{data_root}/sf0.001"))
+    assert "SortAggregate" in plan
+    hashed = re.findall(r"^\(\d+\) HashAggregate.*?^Keys[^\n]*", plan, re.M | re.S)
+    assert not any("inv_date_sk" in keys for keys in hashed)
+
+
 def test_left_lookup_spreads_null_keys(spark):
     from shelfwise.operators.joins import left_lookup
     df = spark.createDataFrame([(1, 10), (2, None), (3, None), (4, 99)], "id bigint, k bigint")
@@ -64,8 +76,6 @@ def test_left_lookup_spreads_null_keys(spark):
 
 
 def test_command_line_finds_jobs():
-    import pytest
-
     from shelfwise.__main__ import find_job
     assert find_job("low_stock_alerts") is stock.low_stock_alerts
     assert find_job("weekly_sales_inventory_fact") is facts.weekly_sales_inventory_fact
