@@ -64,6 +64,7 @@ def test_top_k_uses_group_limit(spark, data_root):
     stock.item_weekly_metrics,
     stock.idle_stock,
     stock.closing_inventory_by_warehouse,
+    stock.warehouse_weekly_cover,
 ])
 def test_closing_stock_needs_no_hash_table_of_counts(spark, data_root, job):
     plan = _plan(job(spark, f"{data_root}/sf0.001"))
