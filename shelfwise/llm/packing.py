@@ -7,6 +7,8 @@ stream of tokens and cut every ``length`` tokens: only the last sequence has roo
 
 from __future__ import annotations
 
+import json
+import os
 import re
 from collections.abc import Iterator
 from statistics import NormalDist
@@ -27,31 +29,46 @@ DIMENSIONS, BITS = 3, 10
 STRETCH = 2_000_000
 #: Bytes of chunks that a worker remembers; each counts as its characters and about 200 for the rest.
 _CACHED, _EACH = 60_000_000, 200
-#: Letters with ASCII signs after them. Apostrophes are left out, as tokenizers know contractions.
-_SIGNED = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
+#: ASCII signs right after a Latin letter. Apostrophes are left out, as tokenizers know contractions.
+_SIGN = re.compile(r"[!-&(-/:-@\[-`{-~](?<=[a-zß-öø-ÿ].)")
+#: Places of the table that tells whether a chunk was met in an earlier batch.
+_MET = 1 << 22
 #: Words that are encoded as one text.
 _JOINED = 500
 
 
+def _keeps_plain_words(normalizer: dict | None) -> bool:
+    """Whether a normalizer of a tokenizer's definition surely leaves a-z and single blanks as they are."""
+    steps = normalizer["normalizers"] if normalizer and normalizer["type"] == "Sequence" else [normalizer or {"type": "NFC"}]
+    blanks = {"type": "Replace", "pattern": {"Regex": "\\s+"}, "content": " "}
+    return all(step == blanks or step["type"] in ("NFC", "NFD", "NFKC", "NFKD", "Lowercase") for step in steps)
+
+
 class ChunkEncoder:
     """Token ids of texts, by way of their chunks between blanks and line feeds.
 
     For a tokenizer that drops white space and case a text's ids are those of its chunks in a row, and most
-    chunks repeat, so each is encoded once and remembered. Other tokenizers get whole texts.
+    chunks repeat, so they are remembered: all while there is room, then those met in a second batch. Words are chunks without the signs that follow them if the
+    tokenizer takes these apart too. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str, end: int):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks share the cores already; threads of each would add time and memory
         self.tokenizer = Tokenizer.from_str(definition)
+        self.normalizer = self.tokenizer.normalizer
+        self.plain = normalizers.Sequence([]) if _keeps_plain_words(json.loads(definition).get("normalizer")) else self.normalizer
         self.kind = np.dtype("<u2" if max(self.tokenizer.get_vocab_size(), end + 1) <= 1 << 16 else "<u4")
         self.end = np.array([end], self.kind).tobytes()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.met = np.zeros(_MET, bool)
         self.size = 0
+        self.choosy = False
         whole, parts = self._encode([" A  b\nc. \n"])[0], self._encode(["a", "b", "c."])
         self.by_chunk = whole == b"".join(parts)
-        signed, *apart = self._encode(["ab.,", "ab", ".,"])
+        signed, *apart = self._encode(["ab.,c", "ab", ".,c"])
         self.signs_apart = signed == b"".join(apart)
         suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
         vocabulary = self.tokenizer.get_vocab()
@@ -78,21 +95,21 @@ class ChunkEncoder:
         low = text.encode().lower().decode()  # A-Z only
         if any(s in low for s in self.special):
             low = text
+        elif self.signs_apart:
+            low = _SIGN.sub(r" \g<0>", low)
         return low.replace("\n", " ").split(" ")
 
     def _learn(self, new: set[str]) -> None:
-        """Remember the ids of new chunks.
-
-        Words that signs follow are encoded apart from them where the tokenizer does so too: not if the word in lower case has marks, as that
-        of a capital I with a dot, which a sign after them joins.
-        """
-        signed = {c: m.groups() for c in new if (m := _SIGNED.fullmatch(c)) and m[1].lower().isalpha()} if self.signs_apart else {}
-        plain = new.difference(signed).union(*signed.values()).difference(self.known)
-        words = [c for c in plain if c.isalpha()]
-        others = list(plain.difference(words))
+        """Add the ids of new chunks to those known."""
+        words = [c for c in new if c.isalpha()]
+        others = list(new.difference(words))
+        plain = [c for c in words if c.isascii() and c.islower()]
+        words = [c for c in words if not (c.isascii() and c.islower())]
+        self.tokenizer.normalizer = self.plain  # saves a quarter of the time
+        self.known.update(zip(plain, self._words(plain), strict=True))
+        self.tokenizer.normalizer = self.normalizer
         self.known.update(zip(words, self._words(words), strict=True))
         self.known.update(zip(others, self._encode(others), strict=True))
-        self.known.update((c, self.known[word] + self.known[signs]) for c, (word, signs) in signed.items())
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """The ids of each text and the end token, as little-endian bytes."""
@@ -101,11 +118,26 @@ class ChunkEncoder:
         if self.size > _CACHED:
             self.known.clear()
             self.size = 0
+            if self.choosy:
+                self.met[:] = False
+            self.choosy = True
         chunks = [self._chunks(t) for t in texts]
         new = set().union(*chunks).difference(self.known)
-        self.size += sum(map(len, new)) + _EACH * len(new)
         self._learn(new)
-        return [b"".join([*map(self.known.__getitem__, c), self.end]) for c in chunks]
+        out = [b"".join([*map(self.known.__getitem__, c), self.end]) for c in chunks]
+        self._forget_rare(list(new))
+        return out
+
+    def _forget_rare(self, new: list[str]) -> None:
+        """Once there was no room for all, keep only those new chunks that an earlier batch had too: most others never come again."""
+        at = np.fromiter(map(hash, new), np.int64, len(new)) % _MET
+        again = self.met[at] | (not self.choosy)
+        self.met[at] = True
+        for chunk, keep in zip(new, again.tolist(), strict=True):
+            if keep:
+                self.size += len(chunk) + _EACH
+            else:
+                del self.known[chunk]
 
 
 def hilbert_index(points: np.ndarray, bits: int) -> np.ndarray:
