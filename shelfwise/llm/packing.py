@@ -48,8 +48,8 @@ class ChunkEncoder:
     """Token ids of texts, by way of their chunks between blanks and line feeds.
 
     For a tokenizer that drops white space and case a text's ids are those of its chunks in a row, and most
-    chunks repeat, so they are remembered: all while there is room, then those met in a second batch. Words are chunks without the signs that follow them if the
-    tokenizer takes these apart too. Other tokenizers get whole texts.
+    chunks repeat, so they are remembered: all while there is room, then those met in a second batch. Signs that
+    follow a word are chunks of their own if the tokenizer takes them apart too. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str, end: int):
