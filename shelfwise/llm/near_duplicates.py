@@ -31,7 +31,7 @@ COORDINATES, MATCHES = 48, 24
 #: Two sets that agree in MATCHES coordinates share one of so many, in any order that all sets have in common.
 POSTED = COORDINATES - MATCHES + 1
 #: Bits of the parity map of a set.
-PARITIES = 512
+PARITIES = 1024
 #: Values are ordered by how often they occur in texts of about so many characters in all.
 SAMPLE_CHARS = 48_000_000
 _FACTORS = (mix(np.arange(1, COORDINATES + 1)) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -173,20 +173,33 @@ def _near_leaders(members: DataFrame, percent: int) -> DataFrame:
     return pairs.join(_side(members, "a"), "a").join(_side(members, "b"), "b").where(_alike("a", "b", percent)).select("a", "b", "n_a", "n_b")
 
 
-def _between_groups(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Candidates (a, b) that share a posting and lie in different groups. ``groups``: node, component."""
-    grouped = members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("group", F.coalesce("component", "set_id"))
-    posted = grouped.select("group", F.col("component").isNull().alias("alone"), "set_id", "n", "signature", "parities", F.explode("keys").alias("key"))
-    mixed = posted.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most").select("key")
-    posted = saved(posted.join(mixed, "key"), "mixed-postings")
-    single = (_side(posted.where("alone"), "a", "key").join(_side(posted, "b", "key", "alone"), "key")
-              .where((~F.col("alone") | (F.col("a") < F.col("b"))) & _alike("a", "b", percent)))
+def _paired_once(meeting: DataFrame, percent: int) -> DataFrame:
+    """Candidates (a, b) that share a posting and lie in different groups, each once. ``meeting``: set_id, group, alone, n, signature, parities, keys.
+
+    Sets that are alike share many postings; they are paired in the first of them only.
+    """
+    posted = meeting.withColumn("key", F.explode("keys"))
+    fits = _alike("a", "b", percent) & (F.col("key") == F.array_min(F.array_intersect("keys_a", "keys_b")))
+    keys_a, keys_b = (F.col("keys").alias(f"keys_{x}") for x in "ab")
+    single = (_side(posted.where("alone"), "a", "key", keys_a).join(_side(posted, "b", "key", "alone", keys_b), "key")
+              .where((~F.col("alone") | (F.col("a") < F.col("b"))) & fits))
     # a member of a group meets those of other groups only: its own, which may be many, are never enumerated
     joined = posted.where("not alone")
-    sought = _side(joined, "a", "key", F.col("group").alias("own")).join(joined.select("key", "group").distinct(), "key").where("own < group").drop("own")
-    several = sought.join(_side(joined, "b", "key", "group"), ["key", "group"]).where(_alike("a", "b", percent))
-    pairs = saved(single.select("a", "b", "n_a", "n_b").unionByName(several.select("a", "b", "n_a", "n_b")).distinct(), "between-groups")
-    discard(posted)
+    sought = (_side(joined, "a", "key", keys_a, F.col("group").alias("own")).join(joined.select("key", "group").distinct(), "key")
+              .where("own < group").drop("own"))
+    several = sought.join(_side(joined, "b", "key", "group", keys_b), ["key", "group"]).where(fits)
+    return single.select("a", "b", "n_a", "n_b").unionByName(several.select("a", "b", "n_a", "n_b"))
+
+
+def _between_groups(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Candidates (a, b) that share a posting and lie in different groups. ``groups``: node, component."""
+    places = (members.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+              .select("set_id", F.coalesce("component", "set_id").alias("group"), F.col("component").isNull().alias("alone"), F.explode("keys").alias("key")))
+    mixed = places.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least <> most").select("key")
+    meeting = places.join(mixed, "key").groupBy("set_id", "group", "alone").agg(F.collect_list("key").alias("keys"))
+    meeting = saved(meeting.join(members.drop("keys", "weight"), "set_id"), "mixed-postings")
+    pairs = saved(_paired_once(meeting, percent), "between-groups")
+    discard(meeting)
     return pairs
 
 
