@@ -151,7 +151,7 @@ def _alike(a: str, b: str, percent: int) -> Column:
             & (odd * (100 + percent) <= (F.col(f"n_{a}") + F.col(f"n_{b}")) * (100 - percent)))
 
 
-def _side(sets: DataFrame, x: str, *others: str) -> DataFrame:
+def _side(sets: DataFrame, x: str, *others: str | Column) -> DataFrame:
     return sets.select(F.col("set_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in ("n", "signature", "parities")), *others)
 
 
@@ -176,19 +176,24 @@ def _near_leaders(members: DataFrame, percent: int) -> DataFrame:
 def _paired_once(meeting: DataFrame, percent: int) -> DataFrame:
     """Candidates (a, b) that share a posting and lie in different groups, each once. ``meeting``: set_id, group, alone, n, signature, parities, keys.
 
-    Sets that are alike share many postings; they are paired in the first of them only.
+    Sets that are alike share many postings; they are paired in the first of them only, so a posting carries the keys before its own.
+    Both joins of single sets take the same columns of them, so that their postings, which are most, are shuffled once.
     """
-    posted = meeting.withColumn("key", F.explode("keys"))
-    fits = _alike("a", "b", percent) & (F.col("key") == F.array_min(F.array_intersect("keys_a", "keys_b")))
-    keys_a, keys_b = (F.col("keys").alias(f"keys_{x}") for x in "ab")
-    single = (_side(posted.where("alone"), "a", "key", keys_a).join(_side(posted, "b", "key", "alone", keys_b), "key")
-              .where((~F.col("alone") | (F.col("a") < F.col("b"))) & fits))
+    posted = (meeting.where("set_id is not null").withColumn("keys", F.sort_array("keys"))
+              .select("*", F.posexplode("keys").alias("at", "key")).withColumn("before", F.slice("keys", F.lit(1), F.col("at"))))
+    alone, joined = posted.where("alone"), posted.where("not alone")
+    fits = _alike("a", "b", percent) & ~F.arrays_overlap("before_a", "before_b")
+
+    def side(rows: DataFrame, x: str, *others: str | Column) -> DataFrame:
+        return _side(rows, x, "key", F.col("before").alias(f"before_{x}"), *others)
+    single = side(alone, "a").join(side(alone, "b"), "key").where((F.col("a") < F.col("b")) & fits)
+    mixed = side(alone, "a").join(side(joined, "b"), "key").where(fits)
     # a member of a group meets those of other groups only: its own, which may be many, are never enumerated
-    joined = posted.where("not alone")
-    sought = (_side(joined, "a", "key", keys_a, F.col("group").alias("own")).join(joined.select("key", "group").distinct(), "key")
+    sought = (side(joined, "a", F.col("group").alias("own")).join(joined.select("key", "group").distinct(), "key")
               .where("own < group").drop("own"))
-    several = sought.join(_side(joined, "b", "key", "group", keys_b), ["key", "group"]).where(fits)
-    return single.select("a", "b", "n_a", "n_b").unionByName(several.select("a", "b", "n_a", "n_b"))
+    several = sought.join(side(joined, "b", "group"), ["key", "group"]).where(fits)
+    single, mixed, several = (pairs.select("a", "b", "n_a", "n_b") for pairs in (single, mixed, several))
+    return single.unionByName(mixed).unionByName(several)
 
 
 def _between_groups(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
