@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import glob
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +30,26 @@ def test_delete_insert_keeps_other_rows_and_null_keys(spark, scratch):
                                          (None, "a", 30, "p1"), (3, "b", 4, "p2"), (4, "c", 5, "p3")])
 
 
+def test_delete_insert_reads_only_the_partitions_it_changes(spark, scratch):
+    path = f"{scratch}/t"
+    T.write_table(spark.createDataFrame([(1, "a", 1, "p1"), (2, "b", 2, "p2")], SCHEMA), path, ["part"])
+    # damage made up for the test: whoever reads this partition fails
+    for file in glob.glob(f"{path}/part=p2/*.parquet"):
+        with open(file, "wb") as f:
+            f.write(b"no table")
+    T.delete_insert(spark, path, spark.createDataFrame([(1, "a", 10, "p1"), (3, "c", 3, None)], SCHEMA), ["k", "d"], ["part"])
+    rows = spark.read.schema(SCHEMA).parquet(path).where("part is null or part <> 'p2'").collect()
+    assert _sorted(tuple(r) for r in rows) == _sorted([(1, "a", 10, "p1"), (3, "c", 3, None)])
+
+
+def test_replace_values_in_partitions_of_two_columns_and_null(spark, scratch):
+    path = f"{scratch}/t"
+    old = [(1, "x", 1, "p1"), (2, "x", 2, "p1"), (1, "x", 3, None), (4, "y", 4, None), (5, "y", 5, "p1")]
+    T.write_table(spark.createDataFrame(old, SCHEMA), path, ["part", "d"])
+    T.replace_values(spark, path, spark.createDataFrame([(1, "x", 10, "p1"), (1, "x", 30, None), (1, "z", 6, "p2")], SCHEMA), "k", [1], ["part", "d"])
+    assert _rows(spark, path) == _sorted([(1, "x", 10, "p1"), (2, "x", 2, "p1"), (1, "x", 30, None), (4, "y", 4, None), (5, "y", 5, "p1"), (1, "z", 6, "p2")])
+
+
 def test_replace_from_deletes_from_mark_and_appends_distinct(spark, scratch):
     path = f"{scratch}/t"
     old = [(1, "a", 1, "p1"), (5, "a", 2, "p1"), (5, "b", 3, "p2"), (7, "c", 4, "p2")]
